@@ -25,6 +25,9 @@ MAX_EPOCH_SECONDS = 4294967295
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# ASCII white space: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = r"[ \t\n\x0B\f\r]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,7 +35,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def has_image(images: Column | str = "images") -> Column:
@@ -92,7 +95,7 @@ def verified_boolean(flag: Column | str = "verified_purchase") -> Column:
 def vote_is_unknown(vote: Column | str = "helpful_vote") -> Column:
     """Null, blank, or exactly 'null' in any letter case: an unknown vote."""
     v = _col(vote)
-    return v.isNull() | v.rlike(r"^\s*$") | (F.lower(v) == F.lit("null"))
+    return v.isNull() | v.rlike(f"^{WHITE_SPACE}*$") | (F.lower(v) == F.lit("null"))
 
 
 def _vote_integer(vote: Column | str) -> Column:

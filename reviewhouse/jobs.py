@@ -8,12 +8,24 @@ are thin: reading the inputs and calling the DataFrame-level functions of
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewhouse.operators.dedup import last_images, latest_reviews
 from reviewhouse.plans import analytics as A
 from reviewhouse.plans import charts as C
+from reviewhouse.plans import files as FL
+from reviewhouse.plans import ingest as IG
+from reviewhouse.plans import records as RC
+from reviewhouse.plans import sketches as S
+from reviewhouse.plans import upsert as U
+from reviewhouse.sources.jsonl import parse_lines
 from reviewhouse.sources.tables import read_table
+from reviewhouse.sources.warehouse import Warehouse
+from reviewhouse.sources.workspace import fresh_folder
 
 
 def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,3 +172,243 @@ def top20_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sample(spark: SparkSession, folder: str) -> DataFrame:
     return C.product_sample(current_reviews(spark, folder))
+
+
+
+# ---------------------------------------------------------------------------
+# A delivered batch: the load's cleaning steps, one at a time.
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "review_records")
+
+
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def _next_load_id(spark: SparkSession, folder: str) -> int:
+    """One more than the greatest load id already stored (1 for an empty log)."""
+    top = read_table(spark, folder, "stored_reviews").agg(F.max("load_id")).first()[0]
+    return 1 if top is None else int(top) + 1
+
+
+def cast_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.cast_rating(_records(spark, folder))
+
+
+def cast_verified_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.cast_verified_purchase(_records(spark, folder))
+
+
+def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.clean_review_text(_records(spark, folder))
+
+
+def normalize_helpful_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.normalize_helpful_votes(_records(spark, folder))
+
+
+def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.epoch_to_timestamp(_records(spark, folder))
+
+
+def split_review(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.split_review(_records(spark, folder))
+
+
+def extract_first_image(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.extract_first_image(_records(spark, folder))
+
+
+def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.quarantine_bad_records(_records(spark, folder))
+
+
+def stamp_ingest_time(spark: SparkSession, folder: str, load_time: datetime.datetime | None = None) -> DataFrame:
+    return RC.stamp_ingest_time(_records(spark, folder), load_time or _now())
+
+
+def existing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.existing_keys(_records(spark, folder), read_table(spark, folder, "stored_reviews"))
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.insert_if_absent(_records(spark, folder), read_table(spark, folder, "stored_reviews"))
+
+
+def approx_existing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.approx_existing_keys(_records(spark, folder), read_table(spark, folder, "stored_reviews"))
+
+
+def late_reviews(spark: SparkSession, folder: str, min_lag_days: int = 30) -> DataFrame:
+    return RC.late_reviews(_records(spark, folder), read_table(spark, folder, "feed_files"), min_lag_days)
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    judged = IG.judge_records(_records(spark, folder))
+    return U.snapshot_changes(read_table(spark, folder, "stored_reviews"), judged)
+
+
+def upsert_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Fold the delivered batch into the stored reviews; write and return the snapshot."""
+    judged = IG.judge_records(_records(spark, folder))
+    snap = U.upsert_reviews(read_table(spark, folder, "stored_reviews"), judged)
+    return U.write_snapshot(snap, target or fresh_folder(spark, "reviews-snapshot"))
+
+
+def upsert_images_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Fold the batch's first images into the stored image rows; write and return the snapshot."""
+    judged = IG.judge_records(_records(spark, folder))
+    snap = U.upsert_images(read_table(spark, folder, "stored_images"), judged)
+    return U.write_snapshot(snap, target or fresh_folder(spark, "images-snapshot"))
+
+
+# ---------------------------------------------------------------------------
+# The batch load into a warehouse of Parquet tables.
+
+
+def ingest_reviews(
+    spark: SparkSession,
+    folder: str,
+    warehouse_root: str | None = None,
+    load_id: int | None = None,
+    load_time: datetime.datetime | None = None,
+) -> DataFrame:
+    """Load the delivered batch; return the review rows the load stored."""
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
+    load_id = _next_load_id(spark, folder) if load_id is None else load_id
+    IG.load_records(wh, IG.judge_records(_records(spark, folder)), load_id, load_time or _now())
+    return wh.load_rows("reviews", load_id).select(*wh.reviews().columns)
+
+
+def append_reviews(
+    spark: SparkSession,
+    folder: str,
+    warehouse_root: str | None = None,
+    load_id: int | None = None,
+    load_time: datetime.datetime | None = None,
+) -> DataFrame:
+    """Load the delivered batch; return ``(load_id, rows_written)``."""
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
+    load_id = _next_load_id(spark, folder) if load_id is None else load_id
+    result = IG.load_records(wh, IG.judge_records(_records(spark, folder)), load_id, load_time or _now())
+    return spark.createDataFrame([(result.load_id, result.reviews_written)], "load_id bigint, rows_written bigint")
+
+
+def _db_name() -> str:
+    """A database name of its own for each warehouse a job creates."""
+    return "reviews_" + uuid.uuid4().hex[:16]
+
+
+# ---------------------------------------------------------------------------
+# Raw lines of newly arrived files.
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_lines")
+
+
+def parse_review_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_lines(_lines(spark, folder)).drop("line")
+
+
+def ingest_review_lines(
+    spark: SparkSession,
+    folder: str,
+    warehouse_root: str | None = None,
+    load_id: int | None = None,
+    load_time: datetime.datetime | None = None,
+) -> DataFrame:
+    """Load the raw lines; return each non-blank line's outcome, read back from the tables."""
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
+    load_id = _next_load_id(spark, folder) if load_id is None else load_id
+    IG.load_records(wh, IG.judge_lines(_lines(spark, folder)), load_id, load_time or _now())
+    return IG.stored_outcomes(wh, load_id)
+
+
+def ingest_file_stats(spark: SparkSession, folder: str, batch_size: int = IG.BATCH_SIZE) -> DataFrame:
+    lines = _lines(spark, folder)
+    return IG.file_stats(IG.judge_lines(lines), batch_size, lines=lines)
+
+
+def ingest_folder_stats(spark: SparkSession, folder: str, landing: str = "incoming/") -> DataFrame:
+    lines = _lines(spark, folder)
+    counters = IG.file_stats(IG.judge_lines(lines), lines=lines)
+    files = FL.load_files(read_table(spark, folder, "feed_files")).where(F.col("path").startswith(landing))
+    return IG.folder_stats(counters, files)
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return IG.reject_summary(IG.judge_lines(_lines(spark, folder)))
+
+
+def load_reconciliation(spark: SparkSession, folder: str, landing: str = "incoming/") -> DataFrame:
+    files = FL.load_files(read_table(spark, folder, "feed_files")).where(F.col("path").startswith(landing))
+    return IG.reconciliation(_lines(spark, folder), files)
+
+
+# ---------------------------------------------------------------------------
+# Landing folders and the ledger of loaded files.
+
+
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.scan_folder(read_table(spark, folder, "feed_files"))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.duplicate_deliveries(read_table(spark, folder, "feed_files"))
+
+
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.pending_files(read_table(spark, folder, "feed_files"), read_table(spark, folder, "file_ledger"))
+
+
+def record_loaded_files(
+    spark: SparkSession,
+    folder: str,
+    load_id: int | None = None,
+    recorded_at: datetime.datetime | None = None,
+) -> DataFrame:
+    ledger = read_table(spark, folder, "file_ledger")
+    if load_id is None:
+        top = ledger.agg(F.max("load_id")).first()[0]
+        load_id = 1 if top is None else int(top) + 1
+    return FL.record_loaded_files(read_table(spark, folder, "feed_files"), ledger, load_id, recorded_at or _now())
+
+
+def rewritten_files(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.rewritten_files(read_table(spark, folder, "feed_files"), read_table(spark, folder, "file_ledger"))
+
+
+# ---------------------------------------------------------------------------
+# Estimates for very large tables, and free-form SQL.
+
+
+def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_unique_users(read_table(spark, folder, "stored_reviews"))
+
+
+def approx_unique_products(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_unique_products(read_table(spark, folder, "stored_reviews"))
+
+
+def approx_monthly_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_monthly_unique_users(current_reviews(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    return S.approx_top_products(current_reviews(spark, folder), share)
+
+
+DEFAULT_ADHOC_SQL = (
+    "SELECT r.asin, count(*) AS reviews, count(i.asin) AS with_image, avg(r.rating) AS avg_rating "
+    "FROM reviews r LEFT JOIN review_images i USING (asin, user_id, parent_asin) GROUP BY r.asin"
+)
+
+
+def adhoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+    """Run ``sql`` over temporary views ``reviews`` and ``review_images`` of the current rows."""
+    current_reviews(spark, folder).createOrReplaceTempView("reviews")
+    current_images(spark, folder).createOrReplaceTempView("review_images")
+    return spark.sql(sql)
