@@ -20,6 +20,7 @@ from reviewhouse.plans import charts as C
 from reviewhouse.plans import files as FL
 from reviewhouse.plans import ingest as IG
 from reviewhouse.plans import records as RC
+from reviewhouse.plans import report as RP
 from reviewhouse.plans import sketches as S
 from reviewhouse.plans import upsert as U
 from reviewhouse.sources.jsonl import parse_lines
@@ -412,3 +413,8 @@ def adhoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_ADHOC_SQL) ->
     current_reviews(spark, folder).createOrReplaceTempView("reviews")
     current_images(spark, folder).createOrReplaceTempView("review_images")
     return spark.sql(sql)
+
+
+def generate_report(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Run the report over the current reviews; return its manifest."""
+    return RP.generate_report(current_reviews(spark, folder), out_folder or fresh_folder(spark, "report"))

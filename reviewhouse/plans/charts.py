@@ -17,7 +17,12 @@ from reviewhouse.plans import analytics as A
 
 def month_start_dates(current: DataFrame, limit: int | None = 1000) -> DataFrame:
     """Monthly trends with ``date``, the first day of the month, for time axes."""
-    return A.temporal_trends(current, limit).select(
+    return with_month_start(A.temporal_trends(current, limit))
+
+
+def with_month_start(trends: DataFrame) -> DataFrame:
+    """Add ``date`` to rows of ``temporal_trends``."""
+    return trends.select(
         "year",
         "month",
         F.make_date("year", "month", F.lit(1)).alias("date"),
@@ -40,7 +45,12 @@ SELECT year, month, make_date(year, month, 1) AS date, review_count, avg_rating,
 
 def monthly_series(current: DataFrame) -> DataFrame:
     """Monthly volume and mean rating, ordered by date; no row for empty months."""
-    return month_start_dates(current).select("date", "review_count", "avg_rating").orderBy("date")
+    return series_of(month_start_dates(current))
+
+
+def series_of(month_starts: DataFrame) -> DataFrame:
+    """Chart columns of ``month_start_dates`` rows, by date."""
+    return month_starts.select("date", "review_count", "avg_rating").orderBy("date")
 
 
 MONTHLY_SERIES_SQL = A.CURRENT_REVIEWS_SQL + """
@@ -51,7 +61,11 @@ FROM current_reviews GROUP BY 1 ORDER BY 1 LIMIT 1000"""
 
 def rating_bars(current: DataFrame) -> DataFrame:
     """Reviews per rating, ascending."""
-    return A.rating_distribution(current).select("rating", "count").orderBy("rating")
+    return bars_of(A.rating_distribution(current))
+
+
+def bars_of(distribution: DataFrame) -> DataFrame:
+    return distribution.select("rating", "count").orderBy("rating")
 
 
 RATING_BARS_SQL = A.CURRENT_REVIEWS_SQL + """
@@ -60,7 +74,12 @@ SELECT rating, count(*)::BIGINT AS count FROM current_reviews GROUP BY rating OR
 
 def user_verified_ratio(current: DataFrame) -> DataFrame:
     """Share of verified purchases for the most active reviewers."""
-    return A.user_behavior(current).select(
+    return verified_ratio_of(A.user_behavior(current))
+
+
+def verified_ratio_of(users: DataFrame) -> DataFrame:
+    """Verified-purchase share of ``user_behavior`` rows."""
+    return users.select(
         "user_id",
         "total_reviews",
         "verified_purchases",
@@ -94,9 +113,11 @@ def _helpfulness_ratio():
 
 def user_helpfulness_ratio(current: DataFrame) -> DataFrame:
     """The helpfulness figure of the most active reviewers."""
-    return A.user_behavior(current).select(
-        "user_id", "total_helpful_votes", "total_negative_votes", _helpfulness_ratio()
-    )
+    return helpfulness_of(A.user_behavior(current))
+
+
+def helpfulness_of(users: DataFrame) -> DataFrame:
+    return users.select("user_id", "total_helpful_votes", "total_negative_votes", _helpfulness_ratio())
 
 
 USER_HELPFULNESS_RATIO_SQL = _TOP_USERS_SQL + """
@@ -108,7 +129,11 @@ SELECT user_id, total_helpful_votes, total_negative_votes,
 
 def user_activity_points(current: DataFrame) -> DataFrame:
     """Scatter data: activity against helpfulness for the most active reviewers."""
-    return A.user_behavior(current).select("user_id", "total_reviews", _helpfulness_ratio())
+    return activity_points_of(A.user_behavior(current))
+
+
+def activity_points_of(users: DataFrame) -> DataFrame:
+    return users.select("user_id", "total_reviews", _helpfulness_ratio())
 
 
 USER_ACTIVITY_POINTS_SQL = _TOP_USERS_SQL + """
@@ -148,7 +173,16 @@ HIST_VERIFIED_RATIO_SQL = histogram_sql(
 
 def top20_products(current: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most reviewed products of the popularity report."""
-    return A.product_popularity(current, limit=n).select("asin", "review_count")
+    return top_of(A.product_popularity(current, limit=n), n)
+
+
+def top_of(popularity: DataFrame, n: int = 20) -> DataFrame:
+    """First ``n`` rows of ``product_popularity`` rows, in report order."""
+    return (
+        popularity.orderBy(F.col("review_count").desc(), F.col("asin"))
+        .limit(n)
+        .select("asin", "review_count")
+    )
 
 
 TOP20_PRODUCTS_SQL = A.CURRENT_REVIEWS_SQL + """
@@ -162,7 +196,11 @@ def product_sample(current: DataFrame, n: int = 1000, seed: int = 0) -> DataFram
     The choice depends only on the seed and the data, so a rerun draws the
     same rows; when ``n`` covers every row, every row is returned.
     """
-    rows = A.product_popularity(current).select("asin", "review_count", "avg_rating")
+    return sample_of(A.product_popularity(current), n, seed)
+
+
+def sample_of(popularity: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
+    rows = popularity.select("asin", "review_count", "avg_rating")
     return rows.orderBy(F.xxhash64(F.lit(seed), F.col("asin")), F.col("asin")).limit(n)
 
 

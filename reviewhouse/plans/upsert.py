@@ -30,31 +30,43 @@ _NEW_LOAD_TIME = datetime.datetime(1970, 1, 1)
 
 
 def _with_side(stored: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Union stored and new rows; new rows rank after every stored row and
+    among themselves by (source_file, line_seq) only."""
     return stored.select(*columns, F.lit(0).alias("_side")).unionByName(
-        new.select(*columns, F.lit(1).alias("_side"))
+        new.withColumn("load_id", F.lit(0).cast("bigint")).select(*columns, F.lit(1).alias("_side"))
     )
 
 
-def upsert_reviews(stored: DataFrame, judged: DataFrame) -> DataFrame:
-    """One row per key over stored reviews and the accepted new records.
+def _arrival_desc() -> list:
+    return [F.col("_side").desc()] + [F.col(c).desc() for c in ["load_id", "source_file", "line_seq"]]
+
+
+def resolve_reviews(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """One row per key over stored rows and new typed review rows.
 
-    Output: the business columns and ``source_file`` of the winning row.
+    Latest review time wins; equal times go to the later arrival.  Output:
+    the business columns and ``source_file`` of the winning row.
     """
-    new = R.review_rows(judged, 0, _NEW_LOAD_TIME)
-    both = _with_side(stored, new, REVIEW_COLUMNS)
-    order = [F.col("timestamp").desc(), F.col("_side").desc()] + [
-        F.col(c).desc() for c in ["load_id", "source_file", "line_seq"]
-    ]
+    both = _with_side(stored, new_rows, REVIEW_COLUMNS)
+    order = [F.col("timestamp").desc()] + _arrival_desc()
     return latest_per_key(both, KEY, order).select(*REVIEW_BUSINESS, "source_file")
 
 
-def upsert_images(stored_images: DataFrame, judged: DataFrame) -> DataFrame:
+def resolve_images(stored_images: DataFrame, new_rows: DataFrame) -> DataFrame:
     """One image row per key: the last to arrive over stored and new rows."""
-    new = R.image_rows(judged, 0, _NEW_LOAD_TIME)
     cols = [*KEY, *IMAGE_FIELDS, "load_id", "source_file", "line_seq"]
-    both = _with_side(stored_images, new, cols)
-    order = [F.col("_side").desc()] + [F.col(c).desc() for c in ["load_id", "source_file", "line_seq"]]
-    return latest_per_key(both, KEY, order).select(*KEY, *IMAGE_FIELDS, "source_file")
+    both = _with_side(stored_images, new_rows, cols)
+    return latest_per_key(both, KEY, _arrival_desc()).select(*KEY, *IMAGE_FIELDS, "source_file")
+
+
+def upsert_reviews(stored: DataFrame, judged: DataFrame) -> DataFrame:
+    """Stored reviews folded with the accepted records of a judged batch."""
+    return resolve_reviews(stored, R.review_rows(judged, 0, _NEW_LOAD_TIME))
+
+
+def upsert_images(stored_images: DataFrame, judged: DataFrame) -> DataFrame:
+    """Stored image rows folded with the first images of a judged batch."""
+    return resolve_images(stored_images, R.image_rows(judged, 0, _NEW_LOAD_TIME))
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
