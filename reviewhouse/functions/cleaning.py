@@ -8,6 +8,8 @@ on ANSI mode: casts that can fail use ``try_cast``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 WHITE_SPACE = r"[ \t\n\x0B\f\r]"
 
 
+def timestamp_ntz_literal(value: datetime.datetime) -> Column:
+    """A wall-clock literal of type TIMESTAMP_NTZ.
+
+    Built from text, because a Python ``datetime`` literal would be read as
+    local time and shifted by the session time zone.
+    """
+    if value.tzinfo is not None:
+        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -8,9 +8,11 @@ value's bin is first estimated arithmetically and then corrected by
 comparing it with the computed edges, so values that sit exactly on an
 edge (0.3, 0.6, ...) land where a true comparison puts them.
 
-``lo`` and ``hi`` enter the plan as uncorrelated scalar subqueries: Spark
-runs them once and inlines the result, so there is no join and no task that
-sees every value.  Empty bins come from a ``range`` of bin numbers.
+``lo`` and ``hi`` enter the plan as one uncorrelated scalar subquery: Spark
+runs it once and inlines the result, so there is no join and no task that
+sees every value.  The values are checkpointed once, as a single column, so
+the bounds and the binning read them instead of recomputing the upstream
+plan twice.  Empty bins come from a ``range`` of bin numbers.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.sources.workspace import ensure_checkpoint_dir
+
 
 def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     """Histogram of ``values[column]`` in ``bins`` bins: (bin, bin_lo, bin_hi, count).
@@ -25,10 +29,11 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFram
     Null values are ignored.  With no values at all every count is 0 and the
     edges are NULL.
     """
-    x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    raw_lo = stats.select("lo").scalar()
-    raw_hi = stats.select("hi").scalar()
+    ensure_checkpoint_dir(values.sparkSession)
+    x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull()).checkpoint(eager=True)
+    stats = x.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("s")).scalar()
+    raw_lo = stats.getField("lo")
+    raw_hi = stats.getField("hi")
     lo = F.when(raw_lo == raw_hi, raw_lo - F.lit(0.5)).otherwise(raw_lo)
     hi = F.when(raw_lo == raw_hi, raw_hi + F.lit(0.5)).otherwise(raw_hi)
     n = F.lit(bins)

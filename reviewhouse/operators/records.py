@@ -35,7 +35,7 @@ def rejected(assessed: DataFrame) -> DataFrame:
 
 def _load_columns(load_id: int, load_time: datetime.datetime) -> list[Column]:
     return [
-        F.lit(load_time).cast("timestamp_ntz").alias("ingest_ts"),
+        fc.timestamp_ntz_literal(load_time).alias("ingest_ts"),
         F.lit(load_id).cast("bigint").alias("load_id"),
         F.col("source_file"),
         F.col("line_no").alias("line_seq"),

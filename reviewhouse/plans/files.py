@@ -15,6 +15,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewhouse.functions import cleaning as fc
 from reviewhouse.functions.ordinal import with_position
 
 LOAD_SUFFIX = ".jsonl.gz"
@@ -97,7 +98,7 @@ def record_loaded_files(
         F.col("path").alias("name"),
         "checksum",
         F.lit(int(load_id)).cast("bigint").alias("load_id"),
-        F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"),
+        fc.timestamp_ntz_literal(recorded_at).alias("recorded_at"),
     )
     return ledger.select("name", "checksum", "load_id", "recorded_at").unionByName(new)
 

@@ -143,7 +143,7 @@ WHERE reason IS NOT NULL"""
 def stamp_ingest_time(records: DataFrame, load_time: datetime.datetime) -> DataFrame:
     """Every accepted record of one load carries the same load time."""
     return R.accepted(R.assess(records)).select(
-        *POSITION, F.lit(load_time).cast("timestamp_ntz").alias("ingest_ts")
+        *POSITION, fc.timestamp_ntz_literal(load_time).alias("ingest_ts")
     )
 
 
