@@ -418,3 +418,15 @@ def adhoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_ADHOC_SQL) ->
 def generate_report(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Run the report over the current reviews; return its manifest."""
     return RP.generate_report(current_reviews(spark, folder), out_folder or fresh_folder(spark, "report"))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.load_summary(read_table(spark, folder, "stored_reviews"))
+
+
+def monthly_verified_share(spark: SparkSession, folder: str) -> DataFrame:
+    return A.monthly_verified_share(current_reviews(spark, folder))
+
+
+def rating_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rating_revisions(read_table(spark, folder, "stored_reviews"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.dedup import latest_reviews
 from reviewhouse.schemas import KEY
 
 # Current reviews in SQL: the latest review time per key, ties to the latest
@@ -447,3 +448,93 @@ REVIEWS_WITH_IMAGES_SQL = CURRENT_REVIEWS_SQL + ", " + CURRENT_IMAGES_SQL + """
 SELECT r.asin, r.user_id, r.parent_asin, r.rating, r.timestamp,
        i.asin IS NOT NULL AS has_image, i.large_image_url, i.attachment_type
 FROM current_reviews r LEFT JOIN current_images i USING (asin, user_id, parent_asin)"""
+
+
+def load_summary(stored_reviews: DataFrame) -> DataFrame:
+    """What each load contributed to the reviews log and how much of it is still current.
+
+    Per ``load_id``: rows stored (copies included), distinct rows, distinct
+    keys, rows that are the current review of their key, the review-time
+    range and the load time.  Two aggregations over the log and one over the
+    current reviews, joined on the load id (one row per load).
+    """
+    per_load = stored_reviews.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_file", "line_seq").alias("distinct_rows"),
+        F.count_distinct(*KEY).alias("keys"),
+        F.min("timestamp").alias("min_timestamp"),
+        F.max("timestamp").alias("max_timestamp"),
+        F.max("ingest_ts").alias("ingest_ts"),
+    )
+    current = latest_reviews(stored_reviews).groupBy("load_id").agg(F.count(F.lit(1)).alias("current_rows"))
+    return per_load.join(current, "load_id", "left").select(
+        "load_id",
+        "rows",
+        "distinct_rows",
+        "keys",
+        F.coalesce(F.col("current_rows"), F.lit(0)).alias("current_rows"),
+        "min_timestamp",
+        "max_timestamp",
+        "ingest_ts",
+    )
+
+
+LOAD_SUMMARY_SQL = CURRENT_REVIEWS_SQL + """
+, p AS (SELECT load_id, count(*)::BIGINT AS rows,
+               count(DISTINCT (source_file, line_seq))::BIGINT AS distinct_rows,
+               count(DISTINCT (asin, user_id, parent_asin))::BIGINT AS keys,
+               min(timestamp) AS min_timestamp, max(timestamp) AS max_timestamp,
+               max(ingest_ts) AS ingest_ts
+        FROM stored_reviews GROUP BY load_id),
+c AS (SELECT load_id, count(*)::BIGINT AS current_rows FROM current_reviews GROUP BY load_id)
+SELECT p.load_id, rows, distinct_rows, keys, coalesce(current_rows, 0)::BIGINT AS current_rows,
+       min_timestamp, max_timestamp, ingest_ts
+FROM p LEFT JOIN c USING (load_id)"""
+
+
+def monthly_verified_share(current: DataFrame) -> DataFrame:
+    """Per calendar month: reviews, verified purchases and their share."""
+    return current.groupBy(*_month_columns()).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count_if(F.col("verified_purchase")).alias("verified_purchases"),
+        (F.count_if(F.col("verified_purchase")) / F.count(F.lit(1))).alias("verified_share"),
+    )
+
+
+MONTHLY_VERIFIED_SHARE_SQL = CURRENT_REVIEWS_SQL + """
+SELECT year(timestamp)::INTEGER AS year, month(timestamp)::INTEGER AS month,
+       count(*)::BIGINT AS review_count,
+       count(*) FILTER (WHERE verified_purchase)::BIGINT AS verified_purchases,
+       (count(*) FILTER (WHERE verified_purchase))::DOUBLE / count(*) AS verified_share
+FROM current_reviews GROUP BY 1, 2"""
+
+
+def rating_revisions(stored_reviews: DataFrame) -> DataFrame:
+    """How ratings move between the first and the current version of a review.
+
+    For keys stored in two or more distinct versions: the rating of the
+    earliest version (by review time, ties to the earliest arrival) and of
+    the current one, counted per pair.  ``min_by``/``max_by`` pick both in
+    the same per-key aggregation; no window, no self-join.
+    """
+    version = F.struct("timestamp", "load_id", "source_file", "line_seq")
+    per_key = stored_reviews.groupBy(*KEY).agg(
+        F.count_distinct("load_id", "source_file", "line_seq").alias("versions"),
+        F.min_by("rating", version).alias("first_rating"),
+        F.max_by("rating", version).alias("current_rating"),
+    )
+    return (
+        per_key.where(F.col("versions") >= 2)
+        .groupBy("first_rating", "current_rating")
+        .agg(F.count(F.lit(1)).alias("keys"))
+    )
+
+
+RATING_REVISIONS_SQL = """
+WITH v AS (
+  SELECT asin, user_id, parent_asin,
+         count(DISTINCT (load_id, source_file, line_seq)) AS versions,
+         arg_min(rating, (timestamp, load_id, source_file, line_seq)) AS first_rating,
+         arg_max(rating, (timestamp, load_id, source_file, line_seq)) AS current_rating
+  FROM stored_reviews GROUP BY 1, 2, 3)
+SELECT first_rating, current_rating, count(*)::BIGINT AS keys FROM v WHERE versions >= 2 GROUP BY 1, 2"""

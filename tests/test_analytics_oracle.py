@@ -42,6 +42,9 @@ CASES = [
     (jobs.hist_verified_ratio, C.HIST_VERIFIED_RATIO_SQL, True),
     (jobs.top20_products, C.TOP20_PRODUCTS_SQL, True),
     (jobs.product_sample, C.PRODUCT_SAMPLE_SQL, False),
+    (jobs.load_summary, A.LOAD_SUMMARY_SQL, False),
+    (jobs.monthly_verified_share, A.MONTHLY_VERIFIED_SHARE_SQL, False),
+    (jobs.rating_revisions, A.RATING_REVISIONS_SQL, False),
 ]
 
 
