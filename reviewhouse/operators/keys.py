@@ -25,14 +25,21 @@ def key_fingerprint() -> Column:
     return F.xxhash64(*[F.col(c) for c in KEY])
 
 
+def stored_keys(stored: DataFrame) -> DataFrame:
+    """Distinct stored keys.  Deduplicating first (partially, inside every map
+    task) means a key stored in very many versions or copies reaches the join
+    as one row, not as a skewed partition."""
+    return stored.select(*KEY).distinct()
+
+
 def existing_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming keys (distinct, all parts present) that are already stored."""
-    return incoming.join(stored.select(*KEY), KEY, "left_semi")
+    return incoming.join(stored_keys(stored), KEY, "left_semi")
 
 
 def insert_if_absent(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose key is not stored yet; repeats of a new key all pass."""
-    return batch.join(stored.select(*KEY), KEY, "left_anti")
+    return batch.join(stored_keys(stored), KEY, "left_anti")
 
 
 def maybe_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -65,23 +66,41 @@ ANALYSES: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
 }
 
 
-def generate_report(current: DataFrame, out_folder: str) -> DataFrame:
-    """Write every analysis of ``current`` under ``out_folder``; return the manifest."""
+def generate_report(current: DataFrame, out_folder: str, parallelism: int = 4) -> DataFrame:
+    """Write every analysis of ``current`` under ``out_folder``; return the manifest.
+
+    Analyses run in waves: each wave holds every analysis whose inputs are
+    written, and its members run as concurrent Spark jobs from
+    ``parallelism`` threads, so small aggregations share the cluster instead
+    of queueing behind each other.
+    """
     spark: SparkSession = current.sparkSession
     base = os.path.join(out_folder, "_current_reviews")
     current.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(base)
     written: dict[str, DataFrame] = {"current": spark.read.parquet(base)}
-    manifest = []
-    for name, (needs, compute) in ANALYSES.items():
-        if any(n not in written for n in needs):
-            manifest.append((name, "skipped", None))
-            continue
+    outcome: dict[str, tuple[str, int | None]] = {}
+
+    def run(name: str) -> tuple[str, tuple[str, int | None]]:
+        needs, compute = ANALYSES[name]
         path = os.path.join(out_folder, name)
         try:
             compute(*[written[n] for n in needs]).write.mode("overwrite").parquet(path)
-            written[name] = spark.read.parquet(path)
-            manifest.append((name, "ok", written[name].count()))
+            return name, ("ok", spark.read.parquet(path).count())
         except Exception:
             log.exception("analysis %s failed", name)
-            manifest.append((name, "failed", None))
+            return name, ("failed", None)
+
+    pending = list(ANALYSES)
+    while pending:
+        blocked = [n for n in pending if any(outcome.get(d, ("ok",))[0] != "ok" for d in ANALYSES[n][0])]
+        for name in blocked:
+            outcome[name] = ("skipped", None)
+        ready = [n for n in pending if n not in blocked and all(d in written for d in ANALYSES[n][0])]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for name, result in pool.map(run, ready):
+                outcome[name] = result
+                if result[0] == "ok":
+                    written[name] = spark.read.parquet(os.path.join(out_folder, name))
+        pending = [n for n in pending if n not in outcome]
+    manifest = [(name, *outcome[name]) for name in ANALYSES]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)

@@ -112,7 +112,7 @@ class Warehouse:
         self.write_load("review_images", rows, load_id, KEY)
 
     def write_rejects(self, rows: DataFrame, load_id: int) -> None:
-        self.write_load("rejects", rows, load_id, ["source_file", "line_seq"])
+        self.write_load("rejects", rows, load_id)
 
     def reviews(self) -> DataFrame:
         return self.spark.table(self.table("reviews")).select(*REVIEW_COLUMNS)

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewhouse.plans import ingest as IG
 from reviewhouse.schemas import RAW_RECORD
+from reviewhouse.sources.jsonl import number_lines
 from reviewhouse.sources.warehouse import Warehouse
 
 POSITIONED_RECORD = T.StructType(
@@ -69,19 +70,6 @@ def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.load(folder).select(rel.alias("source_file"), F.col("value").alias("line"))
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """Add 1-based ``line_no`` per ``source_file`` to one micro-batch of raw lines.
-
-    Relies on each gzip file being read whole, in order, by a single task;
-    the batch must be cached so the ids are computed once.
-    """
-    tagged = batch.withColumn("_pos", F.monotonically_increasing_id())
-    firsts = tagged.groupBy("source_file").agg(F.min("_pos").alias("_first"))
-    return tagged.join(firsts, "source_file").select(
-        "source_file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"
-    )
-
-
 def load_id_base(spark: SparkSession, checkpoint: str, first_load_id: int) -> int:
     """The load id of micro-batch 0, fixed when the stream first starts."""
     marker = os.path.join(checkpoint, "load_id_base")
@@ -112,7 +100,8 @@ class StreamLoad:
         if self.lines:
             cached = batch.persist()
             try:
-                judged = IG.judge_lines(number_lines(cached))
+                files = cached.select("source_file").distinct().count()
+                judged = IG.judge_lines(number_lines(cached, files))
                 IG.load_records(warehouse, judged, load_id, self.clock(), self.batch_size)
             finally:
                 cached.unpersist()

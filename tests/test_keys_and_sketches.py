@@ -76,3 +76,27 @@ def test_heavy_hitters(spark, data_dir, scale):
         if n < 0.005 * total:
             assert asin not in got
     assert counts
+
+
+def test_heavy_hitters_against_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from reviewhouse.plans.sketches import approx_top_products
+
+    # Made-up product ids: three heavy products among many light ones.
+    n = 60000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, F.lit("HEAVY-A"))
+        .when(F.col("id") % 50 == 1, F.lit("HEAVY-B"))
+        .when(F.col("id") % 80 == 3, F.lit("MEDIUM"))
+        .otherwise(F.concat(F.lit("P"), (F.col("id") % 20011).cast("string")))
+        .alias("asin")
+    ).repartition(12)
+    exact = {r.asin: r["count"] for r in df.groupBy("asin").count().collect()}
+    got = {r.asin: r.est_count for r in approx_top_products(df, share=0.01).collect()}
+    for asin, c in exact.items():
+        if c >= 0.01 * n:
+            assert asin in got and abs(got[asin] - c) <= 0.05 * c
+        if c < 0.005 * n:
+            assert asin not in got
+    assert {"HEAVY-A", "HEAVY-B", "MEDIUM"} <= set(got)
