@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.functions.ordinal import with_position
+from reviewhouse.sources.workspace import relative_to
 
 LOAD_SUFFIX = ".jsonl.gz"
 
@@ -50,10 +51,8 @@ def list_landing_files(spark: SparkSession, folder: str, with_checksum: bool = F
         .option("pathGlobFilter", "*" + LOAD_SUFFIX)
         .load(folder)
     )
-    base = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.lstrip("/")), "")
     cols = [
-        rel.alias("path"),
+        relative_to(F.col("path"), folder).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     ]
@@ -62,10 +61,6 @@ def list_landing_files(spark: SparkSession, folder: str, with_checksum: bool = F
     return files.select(*cols)
 
 
-def _escape(s: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in s)
-
-
 def duplicate_deliveries(listing: DataFrame) -> DataFrame:
     """Checksums shared by two or more load files, with their sorted paths."""
     return (

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
-from reviewhouse.sources.jsonl import is_blank, parse_lines
+from reviewhouse.plans.files import list_landing_files, pending_files
+from reviewhouse.sources.jsonl import is_blank, parse_lines, read_feed_lines
 from reviewhouse.sources.warehouse import Warehouse
+from reviewhouse.sources.workspace import folder_prefix, relative_to
 
 BATCH_SIZE = 5000
 
@@ -203,3 +205,38 @@ def late_reviews(judged: DataFrame, files: DataFrame, min_lag_days: int = 30) ->
             F.floor(lag_us / F.lit(86400 * 1_000_000)).cast("bigint").alias("lag_days"),
         )
     )
+
+
+def load_folder(
+    warehouse: Warehouse,
+    landing: str,
+    load_id: int,
+    load_time: datetime.datetime,
+    batch_size: int = BATCH_SIZE,
+) -> LoadResult | None:
+    """The ``ingest`` command: load every pending ``*.jsonl.gz`` file under ``landing``.
+
+    Files are listed with their SHA-256 checksum; those whose (path, checksum)
+    pair is not in the warehouse ledger are read, judged and stored as load
+    ``load_id``.  The ledger rows are written last, so a failure anywhere
+    before leaves the files pending and a rerun loads them again, replacing
+    whatever the failed attempt wrote.  Returns None when nothing is pending.
+    """
+    spark = warehouse.spark
+    warehouse.create_tables()
+    listing = list_landing_files(spark, landing, with_checksum=True).checkpoint(eager=True)
+    pending = pending_files(listing, warehouse.ledger()).select("path", "checksum").checkpoint(eager=True)
+    base = folder_prefix(landing)
+    paths = [base + r.path for r in pending.select("path").toLocalIterator()]
+    if not paths:
+        return None
+    lines = read_feed_lines(spark, paths)
+    relative = lines.withColumn("source_file", relative_to(F.col("source_file"), landing))
+    result = load_records(warehouse, judge_lines(relative), load_id, load_time, batch_size)
+    warehouse.write_ledger(
+        pending.select(
+            F.col("path").alias("name"), "checksum", fc.timestamp_ntz_literal(load_time).alias("recorded_at")
+        ),
+        load_id,
+    )
+    return result

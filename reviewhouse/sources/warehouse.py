@@ -4,7 +4,8 @@
 
 * ``reviews``: every accepted review version, partitioned by ``load_id``;
 * ``review_images``: the first image of every accepted record that has one;
-* ``rejects``: records set aside, with their reason and raw text.
+* ``rejects``: records set aside, with their reason and raw text;
+* ``file_ledger``: the files each load read, by name and checksum.
 
 A load writes only its own ``load_id`` partition, with a static
 ``INSERT OVERWRITE ... PARTITION (load_id = n)``: a new load appends and a
@@ -43,11 +44,14 @@ _IMAGES_DDL = """
 _REJECTS_DDL = """
   source_file STRING, line_seq BIGINT, reject_reason STRING, record STRING, load_id BIGINT"""
 
+_LEDGER_DDL = """
+  name STRING, checksum STRING, recorded_at TIMESTAMP_NTZ, load_id BIGINT"""
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 class Warehouse:
-    """The reviews, review_images and rejects tables under ``root``."""
+    """The reviews, review_images, rejects and file_ledger tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "reviews_db",
                  max_rows_per_file: int = MAX_ROWS_PER_FILE):
@@ -67,7 +71,13 @@ class Warehouse:
         Re-attaching to an existing root picks up the loads already written.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        for name, ddl in (("reviews", _REVIEWS_DDL), ("review_images", _IMAGES_DDL), ("rejects", _REJECTS_DDL)):
+        tables = (
+            ("reviews", _REVIEWS_DDL),
+            ("review_images", _IMAGES_DDL),
+            ("rejects", _REJECTS_DDL),
+            ("file_ledger", _LEDGER_DDL),
+        )
+        for name, ddl in tables:
             if self.spark.catalog.tableExists(self.table(name)):
                 continue
             self.spark.sql(
@@ -114,6 +124,13 @@ class Warehouse:
     def write_rejects(self, rows: DataFrame, load_id: int) -> None:
         self.write_load("rejects", rows, load_id)
 
+    def write_ledger(self, rows: DataFrame, load_id: int) -> None:
+        """Record the files of load ``load_id``; done last, after its rows are stored."""
+        self.write_load("file_ledger", rows, load_id)
+
+    def ledger(self) -> DataFrame:
+        return self.spark.table(self.table("file_ledger")).select("name", "checksum", "load_id", "recorded_at")
+
     def reviews(self) -> DataFrame:
         return self.spark.table(self.table("reviews")).select(*REVIEW_COLUMNS)
 

@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +36,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def folder_prefix(folder: str) -> str:
+    """``folder`` as the prefix Spark's file paths start with, ending in '/'.
+
+    Local folders are made absolute; URIs with a scheme are kept as given.
+    """
+    base = folder if "://" in folder else os.path.abspath(folder)
+    return base.rstrip("/") + "/"
+
+
+def relative_to(path: Column, folder: str) -> Column:
+    """Path of each file relative to ``folder`` (paths from ``_metadata.file_path``)."""
+    base = folder_prefix(folder)
+    plain = path if "://" in folder else F.regexp_replace(path, r"^file:(//)?", "")
+    return F.when(plain.startswith(base), F.substring(plain, len(base) + 1, 1 << 30)).otherwise(plain)

@@ -34,6 +34,7 @@ from reviewhouse.plans import ingest as IG
 from reviewhouse.schemas import RAW_RECORD
 from reviewhouse.sources.jsonl import number_lines
 from reviewhouse.sources.warehouse import Warehouse
+from reviewhouse.sources.workspace import relative_to
 
 POSITIONED_RECORD = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *RAW_RECORD.fields]
@@ -61,12 +62,7 @@ def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    local = "://" not in folder
-    prefix = (os.path.abspath(folder) if local else folder).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    if local:
-        path = F.regexp_replace(path, r"^file:", "")
-    rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    rel = relative_to(F.col("_metadata.file_path"), folder)
     return reader.load(folder).select(rel.alias("source_file"), F.col("value").alias("line"))
 
 
