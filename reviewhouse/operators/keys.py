@@ -25,26 +25,61 @@ def key_fingerprint() -> Column:
     return F.xxhash64(*[F.col(c) for c in KEY])
 
 
-def stored_keys(stored: DataFrame) -> DataFrame:
-    """Distinct stored keys.  Deduplicating first (partially, inside every map
-    task) means a key stored in very many versions or copies reaches the join
-    as one row, not as a skewed partition."""
-    return stored.select(*KEY).distinct()
+# Most distinct incoming keys whose fingerprints are broadcast to filter the
+# stored rows; eight bytes each.  Beyond it the filter is a shuffled join.
+MAX_BROADCAST_KEYS = 10_000_000
+
+
+def rows_for_keys(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
+    """Stored rows whose key fingerprint matches an incoming key.
+
+    A semi-join reduction: the incoming batch is usually far smaller than the
+    stored log, so its distinct fingerprints are counted and, when few
+    enough, broadcast; every map task then drops the stored rows of other
+    keys before anything is shuffled.  Keys are compared exactly afterwards,
+    so fingerprint collisions only let a few extra rows through.  Filtering
+    on the key never changes which version of a key is current.
+    """
+    fps = incoming_keys.select(key_fingerprint().alias("_fp")).distinct()
+    if fps.count() <= MAX_BROADCAST_KEYS:
+        fps = F.broadcast(fps)
+    return stored.withColumn("_fp", key_fingerprint()).join(fps, "_fp", "left_semi").drop("_fp")
+
+
+def stored_keys(stored: DataFrame, incoming_keys: DataFrame | None = None) -> DataFrame:
+    """Distinct stored keys, optionally only those an incoming batch can match.
+
+    Deduplicating first (partially, inside every map task) means a key
+    stored in very many versions or copies reaches the join as one row, not
+    as a skewed partition.
+    """
+    rows = stored.select(*KEY)
+    if incoming_keys is not None:
+        rows = rows_for_keys(rows, incoming_keys)
+    return rows.distinct()
 
 
 def existing_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming keys (distinct, all parts present) that are already stored."""
-    return incoming.join(stored_keys(stored), KEY, "left_semi")
+    return incoming.join(stored_keys(stored, incoming), KEY, "left_semi")
 
 
 def insert_if_absent(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose key is not stored yet; repeats of a new key all pass."""
-    return batch.join(stored_keys(stored), KEY, "left_anti")
+    return batch.join(stored_keys(stored, batch.select(*KEY)), KEY, "left_anti")
 
 
 def maybe_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Flag each incoming key that may already be stored (no false negatives)."""
-    stored_fp = stored.select(key_fingerprint().alias("_fp")).distinct().withColumn("_hit", F.lit(True))
+    incoming_fp = incoming.select(key_fingerprint().alias("_fp")).distinct()
+    if incoming_fp.count() <= MAX_BROADCAST_KEYS:
+        incoming_fp = F.broadcast(incoming_fp)
+    stored_fp = (
+        stored.select(key_fingerprint().alias("_fp"))
+        .join(incoming_fp, "_fp", "left_semi")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
     return (
         incoming.withColumn("_fp", key_fingerprint())
         .join(stored_fp, "_fp", "left")

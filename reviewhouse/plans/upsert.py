@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
 from reviewhouse.operators.dedup import latest_per_key, latest_reviews
+from reviewhouse.operators.keys import rows_for_keys
 from reviewhouse.plans.analytics import CURRENT_REVIEWS_SQL
 from reviewhouse.plans.records import ACCEPTED_SQL, HAS_IMAGE_SQL, REVIEW_TIME_SQL, ingest_rows_sql
-from reviewhouse.schemas import IMAGE_FIELDS, KEY, REVIEW_BUSINESS, REVIEW_COLUMNS
+from reviewhouse.schemas import ARRIVAL, IMAGE_FIELDS, KEY, REVIEW_BUSINESS, REVIEW_COLUMNS
 
 _NEW_LOAD_TIME = datetime.datetime(1970, 1, 1)
 
@@ -83,7 +84,10 @@ def snapshot_changes(stored: DataFrame, judged: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.max("ts").alias("incoming_timestamp"))
     )
-    current = latest_reviews(stored).select(*KEY, F.col("timestamp").alias("stored_timestamp"))
+    # Only the versions of incoming keys can matter: filter them first, then
+    # resolve just those keys.
+    relevant = rows_for_keys(stored.select(*KEY, *ARRIVAL, "timestamp"), incoming.select(*KEY))
+    current = latest_reviews(relevant).select(*KEY, F.col("timestamp").alias("stored_timestamp"))
     s, i = F.col("stored_timestamp"), F.col("incoming_timestamp")
     status = (
         F.when(s.isNull(), F.lit("new"))
