@@ -90,6 +90,31 @@ def basic_overview(current: DataFrame) -> DataFrame:
     )
 
 
+def overview_bundle(current: DataFrame) -> dict[str, DataFrame | None]:
+    """The headline results by name, each planned separately.
+
+    A part whose plan cannot be built (a missing column, say) is ``None``
+    rather than failing the others; nothing runs until a result is used.
+    """
+    parts = {
+        "total_reviews": total_reviews,
+        "unique_products": unique_products,
+        "unique_users": unique_users,
+        "date_range": date_range,
+        "rating_distribution": rating_distribution,
+        "verified_vs_unverified": verified_vs_unverified,
+    }
+    out: dict[str, DataFrame | None] = {}
+    for name, build in parts.items():
+        try:
+            df = build(current)
+            # Listing the columns resolves the plan, so a broken part fails here.
+            out[name] = df if df.columns else None
+        except Exception:
+            out[name] = None
+    return out
+
+
 BASIC_OVERVIEW_SQL = CURRENT_REVIEWS_SQL + """
 SELECT count(*)::BIGINT AS total_reviews,
        count(DISTINCT asin)::BIGINT AS unique_products,

@@ -65,3 +65,15 @@ def test_recording_twice_adds_nothing(spark, sf001):
     twice = FL.record_loaded_files(files, once, 7, at)
     assert twice.count() == once.count()
     assert FL.pending_files(files, once).count() == 0
+
+
+def test_loading_twice_equals_loading_once(spark, sf001):
+    from reviewhouse.plans import ingest as IG
+
+    records = read_table(spark, sf001, "review_records")
+    stored = read_table(spark, sf001, "stored_reviews")
+    once = U.upsert_reviews(stored, IG.judge_records(records))
+    twice = U.upsert_reviews(stored, IG.judge_records(records.unionByName(records)))
+    business = [c for c in once.columns if c != "source_file"]
+    assert once.select(*business).exceptAll(twice.select(*business)).count() == 0
+    assert twice.select(*business).exceptAll(once.select(*business)).count() == 0
