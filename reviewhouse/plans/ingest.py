@@ -5,8 +5,9 @@ parsed, or parsed from raw lines by ``sources.jsonl``), judges every record,
 and writes one load into the ``Warehouse``: accepted reviews, their first
 images and the rejects, each into its own ``load_id`` partition.  Rerunning
 a load id replaces its rows.  The judged input is persisted once so the
-three writes and the counters read the files a single time; lost cached
-blocks are recomputed from the immutable input.
+writes read the files a single time; lost cached blocks are recomputed
+from the immutable input.  The per-file counters of every load are kept in
+the ``load_file_stats`` table and summed in the log.
 
 The other functions are the counters and checks a load reports: per-file
 and per-folder totals, reject summaries, reconciliation of lines read, and
@@ -16,6 +17,7 @@ records that arrive long after they were written.
 from __future__ import annotations
 
 import datetime
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -29,6 +31,8 @@ from reviewhouse.sources.jsonl import is_blank, parse_lines, read_feed_lines
 from reviewhouse.sources.warehouse import Warehouse
 from reviewhouse.sources.workspace import folder_prefix, relative_to
 
+log = logging.getLogger(__name__)
+
 BATCH_SIZE = 5000
 
 
@@ -68,14 +72,12 @@ def load_records(
         warehouse.write_images(R.image_rows(judged, load_id, load_time), load_id)
         record = F.col("record") if "record" in judged.columns else None
         warehouse.write_rejects(R.reject_rows(judged, load_id, record), load_id)
-        stats = file_stats(judged, batch_size)
-        counts = (
-            warehouse.spark.table(warehouse.table("reviews")).where(F.col("load_id") == load_id).count(),
-            warehouse.spark.table(warehouse.table("review_images")).where(F.col("load_id") == load_id).count(),
-            warehouse.spark.table(warehouse.table("rejects")).where(F.col("load_id") == load_id).count(),
-        )
+        warehouse.write_load("load_file_stats", file_stats(judged, batch_size), load_id)
     finally:
         judged.unpersist()
+    counts = tuple(warehouse.load_rows(t, load_id).count() for t in ("reviews", "review_images", "rejects"))
+    stats = warehouse.load_rows("load_file_stats", load_id).drop("load_id")
+    log.info("load %d stored %d reviews and %d images, rejected %d records", load_id, *counts)
     return LoadResult(load_id, *counts, file_stats=stats)
 
 

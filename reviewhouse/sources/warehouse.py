@@ -5,7 +5,8 @@
 * ``reviews``: every accepted review version, partitioned by ``load_id``;
 * ``review_images``: the first image of every accepted record that has one;
 * ``rejects``: records set aside, with their reason and raw text;
-* ``file_ledger``: the files each load read, by name and checksum.
+* ``file_ledger``: the files each load read, by name and checksum;
+* ``load_file_stats``: the counters of each load, per file.
 
 A load writes only its own ``load_id`` partition, with a static
 ``INSERT OVERWRITE ... PARTITION (load_id = n)``: a new load appends and a
@@ -47,11 +48,15 @@ _REJECTS_DDL = """
 _LEDGER_DDL = """
   name STRING, checksum STRING, recorded_at TIMESTAMP_NTZ, load_id BIGINT"""
 
+_FILE_STATS_DDL = """
+  source_file STRING, total_processed BIGINT, total_inserted BIGINT, batches_processed BIGINT,
+  images_processed BIGINT, errors BIGINT, load_id BIGINT"""
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 class Warehouse:
-    """The reviews, review_images, rejects and file_ledger tables under ``root``."""
+    """The reviews, review_images, rejects, file_ledger and load_file_stats tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "reviews_db",
                  max_rows_per_file: int = MAX_ROWS_PER_FILE):
@@ -76,6 +81,7 @@ class Warehouse:
             ("review_images", _IMAGES_DDL),
             ("rejects", _REJECTS_DDL),
             ("file_ledger", _LEDGER_DDL),
+            ("load_file_stats", _FILE_STATS_DDL),
         )
         for name, ddl in tables:
             if self.spark.catalog.tableExists(self.table(name)):

@@ -196,3 +196,22 @@ def test_line_load_balances(spark, data_dir, scale):
     outcomes = IG.line_outcomes(IG.judge_lines(lines))
     blank = lines.where(F.col("line").rlike(r"^[ \t\n\x0B\f\r]*$")).count()
     assert outcomes.count() + blank == lines.count()
+
+
+def test_load_keeps_file_counters(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="load_test_e")
+    result = IG.load_records(wh, IG.judge_lines(_lines_df(spark)), 4, LOAD_TIME, batch_size=5)
+    rows = result.file_stats.collect()
+    assert [(r.source_file, r.total_processed, r.batches_processed, r.images_processed, r.errors) for r in rows] == [
+        ("nested/a.jsonl.gz", 7, 2, 2, 5)
+    ]
+
+
+def test_landing_listing_of_missing_and_empty_folders(spark, scratch_dir):
+    from reviewhouse.plans.files import list_landing_files
+
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    assert list_landing_files(spark, empty).count() == 0
+    with pytest.raises(Exception):
+        list_landing_files(spark, os.path.join(scratch_dir, "missing")).count()
