@@ -247,21 +247,21 @@ def late_reviews(spark: SparkSession, folder: str, min_lag_days: int = 30) -> Da
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    judged = IG.judge_records(_records(spark, folder))
-    return U.snapshot_changes(read_table(spark, folder, "stored_reviews"), judged)
+    assessed = IG.assess_records(_records(spark, folder))
+    return U.snapshot_changes(read_table(spark, folder, "stored_reviews"), assessed)
 
 
 def upsert_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fold the delivered batch into the stored reviews; write and return the snapshot."""
-    judged = IG.judge_records(_records(spark, folder))
-    snap = U.upsert_reviews(read_table(spark, folder, "stored_reviews"), judged)
+    assessed = IG.assess_records(_records(spark, folder))
+    snap = U.upsert_reviews(read_table(spark, folder, "stored_reviews"), assessed)
     return U.write_snapshot(snap, target or fresh_folder(spark, "reviews-snapshot"))
 
 
 def upsert_images_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fold the batch's first images into the stored image rows; write and return the snapshot."""
-    judged = IG.judge_records(_records(spark, folder))
-    snap = U.upsert_images(read_table(spark, folder, "stored_images"), judged)
+    assessed = IG.assess_records(_records(spark, folder))
+    snap = U.upsert_images(read_table(spark, folder, "stored_images"), assessed)
     return U.write_snapshot(snap, target or fresh_folder(spark, "images-snapshot"))
 
 
@@ -279,7 +279,7 @@ def ingest_reviews(
     """Load the delivered batch; return the review rows the load stored."""
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
     load_id = _next_load_id(spark, folder) if load_id is None else load_id
-    IG.load_records(wh, IG.judge_records(_records(spark, folder)), load_id, load_time or _now())
+    IG.load_records(wh, IG.assess_records(_records(spark, folder)), load_id, load_time or _now())
     return wh.load_rows("reviews", load_id).select(*wh.reviews().columns)
 
 
@@ -293,7 +293,7 @@ def append_reviews(
     """Load the delivered batch; return ``(load_id, rows_written)``."""
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
     load_id = _next_load_id(spark, folder) if load_id is None else load_id
-    result = IG.load_records(wh, IG.judge_records(_records(spark, folder)), load_id, load_time or _now())
+    result = IG.load_records(wh, IG.assess_records(_records(spark, folder)), load_id, load_time or _now())
     return spark.createDataFrame([(result.load_id, result.reviews_written)], "load_id bigint, rows_written bigint")
 
 
@@ -324,24 +324,24 @@ def ingest_review_lines(
     """Load the raw lines; return each non-blank line's outcome, read back from the tables."""
     wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
     load_id = _next_load_id(spark, folder) if load_id is None else load_id
-    IG.load_records(wh, IG.judge_lines(_lines(spark, folder)), load_id, load_time or _now())
+    IG.load_records(wh, IG.assess_lines(_lines(spark, folder)), load_id, load_time or _now())
     return IG.stored_outcomes(wh, load_id)
 
 
 def ingest_file_stats(spark: SparkSession, folder: str, batch_size: int = IG.BATCH_SIZE) -> DataFrame:
     lines = _lines(spark, folder)
-    return IG.file_stats(IG.judge_lines(lines), batch_size, lines=lines)
+    return IG.file_stats(IG.assess_lines(lines), batch_size, lines=lines)
 
 
 def ingest_folder_stats(spark: SparkSession, folder: str, landing: str = "incoming/") -> DataFrame:
     lines = _lines(spark, folder)
-    counters = IG.file_stats(IG.judge_lines(lines), lines=lines)
+    counters = IG.file_stats(IG.assess_lines(lines), lines=lines)
     files = FL.load_files(read_table(spark, folder, "feed_files")).where(F.col("path").startswith(landing))
     return IG.folder_stats(counters, files)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return IG.reject_summary(IG.judge_lines(_lines(spark, folder)))
+    return IG.reject_summary(IG.assess_lines(_lines(spark, folder)))
 
 
 def load_reconciliation(spark: SparkSession, folder: str, landing: str = "incoming/") -> DataFrame:

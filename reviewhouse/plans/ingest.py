@@ -1,10 +1,10 @@
 """The batch load and its bookkeeping.
 
 ``load_records`` is the ``ingest`` command: it takes raw records (already
-parsed, or parsed from raw lines by ``sources.jsonl``), judges every record,
+parsed, or parsed from raw lines by ``sources.jsonl``), assesses every record,
 and writes one load into the ``Warehouse``: accepted reviews, their first
 images and the rejects, each into its own ``load_id`` partition.  Rerunning
-a load id replaces its rows.  The judged input is persisted once so the
+a load id replaces its rows.  The assessed input is persisted once so the
 writes read the files a single time; lost cached blocks are recomputed
 from the immutable input.  The per-file counters of every load are kept in
 the ``load_file_stats`` table and summed in the log.
@@ -47,43 +47,43 @@ class LoadResult:
     file_stats: DataFrame
 
 
-def judge_records(records: DataFrame) -> DataFrame:
-    """Judge already-parsed raw records (``source_file, line_no`` plus raw fields)."""
+def assess_records(records: DataFrame) -> DataFrame:
+    """Assess already-parsed raw records (``source_file, line_no`` plus raw fields)."""
     return R.assess(records)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Parse and judge raw text lines; blank lines are dropped here."""
+def assess_lines(lines: DataFrame) -> DataFrame:
+    """Parse and assess raw text lines; blank lines are dropped here."""
     return R.assess(parse_lines(lines).withColumnRenamed("line", "record"), F.col("malformed"))
 
 
 def load_records(
     warehouse: Warehouse,
-    judged: DataFrame,
+    assessed: DataFrame,
     load_id: int,
     load_time: datetime.datetime,
     batch_size: int = BATCH_SIZE,
 ) -> LoadResult:
-    """Write one load of judged records into ``warehouse`` and count it."""
+    """Write one load of assessed records into ``warehouse`` and count it."""
     warehouse.create_tables()
-    judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        warehouse.write_reviews(R.review_rows(judged, load_id, load_time), load_id)
-        warehouse.write_images(R.image_rows(judged, load_id, load_time), load_id)
-        record = F.col("record") if "record" in judged.columns else None
-        warehouse.write_rejects(R.reject_rows(judged, load_id, record), load_id)
-        warehouse.write_load("load_file_stats", file_stats(judged, batch_size), load_id)
+        warehouse.write_reviews(R.review_rows(assessed, load_id, load_time), load_id)
+        warehouse.write_images(R.image_rows(assessed, load_id, load_time), load_id)
+        record = F.col("record") if "record" in assessed.columns else None
+        warehouse.write_rejects(R.reject_rows(assessed, load_id, record), load_id)
+        warehouse.write_load("load_file_stats", file_stats(assessed, batch_size), load_id)
     finally:
-        judged.unpersist()
+        assessed.unpersist()
     counts = tuple(warehouse.load_rows(t, load_id).count() for t in ("reviews", "review_images", "rejects"))
     stats = warehouse.load_rows("load_file_stats", load_id).drop("load_id")
     log.info("load %d stored %d reviews and %d images, rejected %d records", load_id, *counts)
     return LoadResult(load_id, *counts, file_stats=stats)
 
 
-def line_outcomes(judged: DataFrame) -> DataFrame:
-    """Per judged line: ``accepted`` or ``rejected`` and the reason."""
-    return judged.select(
+def line_outcomes(assessed: DataFrame) -> DataFrame:
+    """Per assessed line: ``accepted`` or ``rejected`` and the reason."""
+    return assessed.select(
         "source_file",
         "line_no",
         F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
@@ -107,7 +107,7 @@ def _ceil_div(c: Column, d: int) -> Column:
     return ((c + F.lit(d - 1)) / F.lit(d)).cast("bigint")
 
 
-def file_stats(judged: DataFrame, batch_size: int = BATCH_SIZE, lines: DataFrame | None = None) -> DataFrame:
+def file_stats(assessed: DataFrame, batch_size: int = BATCH_SIZE, lines: DataFrame | None = None) -> DataFrame:
     """Counters per file, as the load logs them.
 
     ``total_processed`` and ``total_inserted`` count accepted records (before
@@ -117,7 +117,7 @@ def file_stats(judged: DataFrame, batch_size: int = BATCH_SIZE, lines: DataFrame
     lines) is given, files holding only blank lines still get a row of zeros.
     """
     accepted = F.col("reject_reason").isNull()
-    per_file = judged.groupBy("source_file").agg(
+    per_file = assessed.groupBy("source_file").agg(
         F.count_if(accepted).alias("total_processed"),
         F.count_if(accepted & F.col("has_image")).alias("images_processed"),
         F.count_if(~accepted).alias("errors"),
@@ -137,11 +137,11 @@ def file_stats(judged: DataFrame, batch_size: int = BATCH_SIZE, lines: DataFrame
 
 def line_stats(lines: DataFrame) -> DataFrame:
     """Per file: total, blank, accepted and rejected lines."""
-    judged = judge_lines(lines).select("source_file", "line_no", "reject_reason")
+    assessed = assess_lines(lines).select("source_file", "line_no", "reject_reason")
     blank = lines.where(is_blank()).select(
         "source_file", "line_no", F.lit(None).cast("string").alias("reject_reason"), F.lit(True).alias("_blank")
     )
-    outcome = judged.withColumn("_blank", F.lit(False)).unionByName(blank)
+    outcome = assessed.withColumn("_blank", F.lit(False)).unionByName(blank)
     return outcome.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("_blank")).alias("blank_lines"),
@@ -174,22 +174,22 @@ def reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def reject_summary(judged: DataFrame) -> DataFrame:
+def reject_summary(assessed: DataFrame) -> DataFrame:
     """Rejected lines per file and reason, with the first such line."""
     return (
-        R.rejected(judged)
+        R.rejected(assessed)
         .groupBy("source_file", "reject_reason")
         .agg(F.count(F.lit(1)).alias("rejected"), F.min("line_no").alias("first_line_no"))
     )
 
 
-def late_reviews(judged: DataFrame, files: DataFrame, min_lag_days: int = 30) -> DataFrame:
+def late_reviews(assessed: DataFrame, files: DataFrame, min_lag_days: int = 30) -> DataFrame:
     """Accepted records whose file arrived more than ``min_lag_days`` after the review.
 
     The lag is measured from the review time to the file's modification time;
     ``lag_days`` is that difference in whole days, rounded down.
     """
-    rows = R.accepted(judged).select(
+    rows = R.accepted(assessed).select(
         "source_file", "line_no", "asin", "user_id", fc.epoch_ms_to_timestamp().alias("review_time")
     )
     listing = files.select(F.col("path").alias("source_file"), F.col("modified_at").alias("file_time"))
@@ -219,7 +219,7 @@ def load_folder(
     """The ``ingest`` command: load every pending ``*.jsonl.gz`` file under ``landing``.
 
     Files are listed with their SHA-256 checksum; those whose (path, checksum)
-    pair is not in the warehouse ledger are read, judged and stored as load
+    pair is not in the warehouse ledger are read, assessed and stored as load
     ``load_id``.  The ledger rows are written last, so a failure anywhere
     before leaves the files pending and a rerun loads them again, replacing
     whatever the failed attempt wrote.  Returns None when nothing is pending.
@@ -234,7 +234,7 @@ def load_folder(
         return None
     lines = read_feed_lines(spark, paths)
     relative = lines.withColumn("source_file", relative_to(F.col("source_file"), landing))
-    result = load_records(warehouse, judge_lines(relative), load_id, load_time, batch_size)
+    result = load_records(warehouse, assess_lines(relative), load_id, load_time, batch_size)
     warehouse.write_ledger(
         pending.select(
             F.col("path").alias("name"), "checksum", fc.timestamp_ntz_literal(load_time).alias("recorded_at")

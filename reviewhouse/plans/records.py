@@ -113,10 +113,10 @@ FROM review_records"""
 
 def extract_first_image(records: DataFrame) -> DataFrame:
     """First-image rows of the accepted records, with their position."""
-    judged = R.assess(records)
+    assessed = R.assess(records)
     img = fc.first_image()
     return (
-        R.accepted(judged)
+        R.accepted(assessed)
         .where(F.col("has_image"))
         .select(*POSITION, "asin", "parent_asin", "user_id", *[img.getField(f).alias(f) for f in IMAGE_FIELDS])
     )

@@ -60,14 +60,14 @@ def resolve_images(stored_images: DataFrame, new_rows: DataFrame) -> DataFrame:
     return latest_per_key(both, KEY, _arrival_desc()).select(*KEY, *IMAGE_FIELDS, "source_file")
 
 
-def upsert_reviews(stored: DataFrame, judged: DataFrame) -> DataFrame:
-    """Stored reviews folded with the accepted records of a judged batch."""
-    return resolve_reviews(stored, R.review_rows(judged, 0, _NEW_LOAD_TIME))
+def upsert_reviews(stored: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Stored reviews folded with the accepted records of a assessed batch."""
+    return resolve_reviews(stored, R.review_rows(assessed, 0, _NEW_LOAD_TIME))
 
 
-def upsert_images(stored_images: DataFrame, judged: DataFrame) -> DataFrame:
-    """Stored image rows folded with the first images of a judged batch."""
-    return resolve_images(stored_images, R.image_rows(judged, 0, _NEW_LOAD_TIME))
+def upsert_images(stored_images: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Stored image rows folded with the first images of a assessed batch."""
+    return resolve_images(stored_images, R.image_rows(assessed, 0, _NEW_LOAD_TIME))
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -76,10 +76,10 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def snapshot_changes(stored: DataFrame, judged: DataFrame) -> DataFrame:
+def snapshot_changes(stored: DataFrame, assessed: DataFrame) -> DataFrame:
     """For each incoming key: new, newer, same_time or older than the stored review."""
     incoming = (
-        R.accepted(judged)
+        R.accepted(assessed)
         .select(*KEY, fc.epoch_ms_to_timestamp().alias("ts"))
         .groupBy(*KEY)
         .agg(F.max("ts").alias("incoming_timestamp"))

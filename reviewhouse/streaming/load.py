@@ -97,12 +97,12 @@ class StreamLoad:
             cached = batch.persist()
             try:
                 files = cached.select("source_file").distinct().count()
-                judged = IG.judge_lines(number_lines(cached, files))
-                IG.load_records(warehouse, judged, load_id, self.clock(), self.batch_size)
+                assessed = IG.assess_lines(number_lines(cached, files))
+                IG.load_records(warehouse, assessed, load_id, self.clock(), self.batch_size)
             finally:
                 cached.unpersist()
         else:
-            IG.load_records(warehouse, IG.judge_records(batch), load_id, self.clock(), self.batch_size)
+            IG.load_records(warehouse, IG.assess_records(batch), load_id, self.clock(), self.batch_size)
 
 
 def start_load(

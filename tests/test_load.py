@@ -67,8 +67,8 @@ def _lines_df(spark, name="nested/a.jsonl.gz"):
 
 
 def test_line_outcomes(spark):
-    judged = IG.judge_lines(_lines_df(spark))
-    got = {r.line_no: r.reject_reason for r in IG.line_outcomes(judged).collect()}
+    assessed = IG.assess_lines(_lines_df(spark))
+    got = {r.line_no: r.reject_reason for r in IG.line_outcomes(assessed).collect()}
     assert got == {
         1: None, 2: None, 3: None, 4: None, 5: None,
         6: "null_text_with_image", 7: "incomplete_image", 8: "malformed_json",
@@ -88,10 +88,10 @@ def test_parse_keeps_scalar_text_and_nulls_malformed(spark):
 
 def test_load_writes_tables_and_rerun_replaces(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="load_test_a", max_rows_per_file=2)
-    judged = IG.judge_lines(_lines_df(spark))
-    first = IG.load_records(wh, judged, 5, LOAD_TIME)
+    assessed = IG.assess_lines(_lines_df(spark))
+    first = IG.load_records(wh, assessed, 5, LOAD_TIME)
     assert (first.reviews_written, first.images_written, first.rejects_written) == (7, 2, 5)
-    again = IG.load_records(wh, judged, 5, LOAD_TIME)
+    again = IG.load_records(wh, assessed, 5, LOAD_TIME)
     assert (again.reviews_written, again.images_written, again.rejects_written) == (7, 2, 5)
     assert wh.reviews().count() == 7 and wh.rejects().count() == 5
 
@@ -114,7 +114,7 @@ def test_load_writes_tables_and_rerun_replaces(spark, scratch_dir):
         keys = list(zip(*[table.column(c).to_pylist() for c in ["asin", "user_id", "parent_asin"]]))
         assert keys == sorted(keys)
 
-    second = IG.load_records(wh, IG.judge_lines(_lines_df(spark, "other.jsonl.gz")), 6, LOAD_TIME)
+    second = IG.load_records(wh, IG.assess_lines(_lines_df(spark, "other.jsonl.gz")), 6, LOAD_TIME)
     assert second.reviews_written == 7
     assert wh.reviews().count() == 14
     assert wh.current_reviews().count() == 4
@@ -124,7 +124,7 @@ def test_load_writes_tables_and_rerun_replaces(spark, scratch_dir):
 def test_reattach_recovers_loads(spark, scratch_dir):
     root = os.path.join(scratch_dir, "wh")
     wh = Warehouse(spark, root, database="load_test_b")
-    IG.load_records(wh, IG.judge_lines(_lines_df(spark)), 1, LOAD_TIME)
+    IG.load_records(wh, IG.assess_lines(_lines_df(spark)), 1, LOAD_TIME)
     other = Warehouse(spark, root, database="load_test_c")
     other.create_tables()
     assert other.reviews().count() == 7
@@ -134,7 +134,7 @@ def test_file_counters(spark):
     lines = _lines_df(spark).unionByName(
         spark.createDataFrame([("blank.jsonl.gz", 1, "  ")], "source_file string, line_no bigint, line string")
     )
-    stats = {r.source_file: r for r in IG.file_stats(IG.judge_lines(lines), 5, lines=lines).collect()}
+    stats = {r.source_file: r for r in IG.file_stats(IG.assess_lines(lines), 5, lines=lines).collect()}
     a = stats["nested/a.jsonl.gz"]
     assert (a.total_processed, a.total_inserted, a.batches_processed, a.images_processed, a.errors) == (7, 7, 2, 2, 5)
     b = stats["blank.jsonl.gz"]
@@ -144,7 +144,7 @@ def test_file_counters(spark):
 def test_empty_load_writes_nothing(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="load_test_d")
     empty = spark.createDataFrame([], "source_file string, line_no bigint, line string")
-    result = IG.load_records(wh, IG.judge_lines(empty), 3, LOAD_TIME)
+    result = IG.load_records(wh, IG.assess_lines(empty), 3, LOAD_TIME)
     assert (result.reviews_written, result.images_written, result.rejects_written) == (0, 0, 0)
 
 
@@ -193,14 +193,14 @@ def test_line_load_balances(spark, data_dir, scale):
     recon = jobs.load_reconciliation(spark, folder).collect()
     assert recon and all(r.balanced for r in recon)
     lines = read_table(spark, folder, "feed_lines")
-    outcomes = IG.line_outcomes(IG.judge_lines(lines))
+    outcomes = IG.line_outcomes(IG.assess_lines(lines))
     blank = lines.where(F.col("line").rlike(r"^[ \t\n\x0B\f\r]*$")).count()
     assert outcomes.count() + blank == lines.count()
 
 
 def test_load_keeps_file_counters(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="load_test_e")
-    result = IG.load_records(wh, IG.judge_lines(_lines_df(spark)), 4, LOAD_TIME, batch_size=5)
+    result = IG.load_records(wh, IG.assess_lines(_lines_df(spark)), 4, LOAD_TIME, batch_size=5)
     rows = result.file_stats.collect()
     assert [(r.source_file, r.total_processed, r.batches_processed, r.images_processed, r.errors) for r in rows] == [
         ("nested/a.jsonl.gz", 7, 2, 2, 5)

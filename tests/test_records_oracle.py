@@ -72,8 +72,8 @@ def test_loading_twice_equals_loading_once(spark, sf001):
 
     records = read_table(spark, sf001, "review_records")
     stored = read_table(spark, sf001, "stored_reviews")
-    once = U.upsert_reviews(stored, IG.judge_records(records))
-    twice = U.upsert_reviews(stored, IG.judge_records(records.unionByName(records)))
+    once = U.upsert_reviews(stored, IG.assess_records(records))
+    twice = U.upsert_reviews(stored, IG.assess_records(records.unionByName(records)))
     business = [c for c in once.columns if c != "source_file"]
     assert once.select(*business).exceptAll(twice.select(*business)).count() == 0
     assert twice.select(*business).exceptAll(once.select(*business)).count() == 0

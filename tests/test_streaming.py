@@ -83,7 +83,7 @@ def test_stream_upsert_equals_batch_upsert(spark, sf001, scratch_dir):
     LD.start_load(LD.record_stream(spark, os.path.join(landing, "*"), 1), root, ckpt, "stream_c", 100).awaitTermination()
     stored = read_table(spark, sf001, "stored_reviews")
     streamed = current_view(stored, Warehouse(spark, root, "stream_c").reviews())
-    batch = U.upsert_reviews(stored, IG.judge_records(records))
+    batch = U.upsert_reviews(stored, IG.assess_records(records))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
