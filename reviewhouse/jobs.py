@@ -430,3 +430,15 @@ def monthly_verified_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return A.rating_revisions(read_table(spark, folder, "stored_reviews"))
+
+
+def product_rating_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_rating_spread(current_reviews(spark, folder))
+
+
+def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return A.reviewer_activity(current_reviews(spark, folder))
+
+
+def image_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return A.image_share_by_month(current_reviews(spark, folder), current_images(spark, folder))

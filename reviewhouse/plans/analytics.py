@@ -563,3 +563,79 @@ WITH v AS (
          arg_max(rating, (timestamp, load_id, source_file, line_seq)) AS current_rating
   FROM stored_reviews GROUP BY 1, 2, 3)
 SELECT first_rating, current_rating, count(*)::BIGINT AS keys FROM v WHERE versions >= 2 GROUP BY 1, 2"""
+
+
+def product_rating_spread(current: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """How polarised each product's ratings are: shares of 1-star and 5-star reviews.
+
+    Per product with at least ``min_reviews`` current reviews, in one
+    aggregation with conditional counts.
+    """
+    n = F.count(F.lit(1))
+    ones = F.count_if(F.col("rating") == 1)
+    fives = F.count_if(F.col("rating") == 5)
+    return (
+        current.groupBy("asin")
+        .agg(
+            n.alias("review_count"),
+            ones.alias("one_star"),
+            fives.alias("five_star"),
+            (ones / n).alias("one_star_share"),
+            (fives / n).alias("five_star_share"),
+            ((ones + fives) / n).alias("polarisation"),
+        )
+        .where(F.col("review_count") >= min_reviews)
+    )
+
+
+PRODUCT_RATING_SPREAD_SQL = CURRENT_REVIEWS_SQL + """
+SELECT asin, count(*)::BIGINT AS review_count,
+       count(*) FILTER (WHERE rating = 1)::BIGINT AS one_star,
+       count(*) FILTER (WHERE rating = 5)::BIGINT AS five_star,
+       (count(*) FILTER (WHERE rating = 1))::DOUBLE / count(*) AS one_star_share,
+       (count(*) FILTER (WHERE rating = 5))::DOUBLE / count(*) AS five_star_share,
+       (count(*) FILTER (WHERE rating IN (1, 5)))::DOUBLE / count(*) AS polarisation
+FROM current_reviews GROUP BY asin HAVING count(*) >= 5"""
+
+
+def reviewer_activity(current: DataFrame) -> DataFrame:
+    """Per reviewer: first and latest current review, reviews and months with a review."""
+    month = F.date_trunc("month", F.col("timestamp"))
+    return current.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_reviews"),
+        F.min("timestamp").alias("first_review"),
+        F.max("timestamp").alias("last_review"),
+        F.count_distinct(month).alias("active_months"),
+    )
+
+
+REVIEWER_ACTIVITY_SQL = CURRENT_REVIEWS_SQL + """
+SELECT user_id, count(*)::BIGINT AS total_reviews, min(timestamp) AS first_review,
+       max(timestamp) AS last_review,
+       count(DISTINCT date_trunc('month', timestamp))::BIGINT AS active_months
+FROM current_reviews GROUP BY user_id"""
+
+
+def image_share_by_month(current: DataFrame, images: DataFrame) -> DataFrame:
+    """Per calendar month: current reviews, those whose key has a current image, and the share.
+
+    Both inputs come out of their dedup hash-partitioned on the key, so the
+    join needs no exchange of its own.
+    """
+    flagged = current.select(*KEY, "timestamp").join(
+        images.select(*KEY, F.lit(True).alias("_img")), KEY, "left"
+    )
+    with_image = F.count_if(F.col("_img").isNotNull())
+    return flagged.groupBy(*_month_columns()).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        with_image.alias("with_image"),
+        (with_image / F.count(F.lit(1))).alias("image_share"),
+    )
+
+
+IMAGE_SHARE_BY_MONTH_SQL = CURRENT_REVIEWS_SQL + ", " + CURRENT_IMAGES_SQL + """
+SELECT year(r.timestamp)::INTEGER AS year, month(r.timestamp)::INTEGER AS month,
+       count(*)::BIGINT AS review_count, count(i.asin)::BIGINT AS with_image,
+       count(i.asin)::DOUBLE / count(*) AS image_share
+FROM current_reviews r LEFT JOIN current_images i USING (asin, user_id, parent_asin)
+GROUP BY 1, 2"""

@@ -45,6 +45,9 @@ CASES = [
     (jobs.load_summary, A.LOAD_SUMMARY_SQL, False),
     (jobs.monthly_verified_share, A.MONTHLY_VERIFIED_SHARE_SQL, False),
     (jobs.rating_revisions, A.RATING_REVISIONS_SQL, False),
+    (jobs.product_rating_spread, A.PRODUCT_RATING_SPREAD_SQL, False),
+    (jobs.reviewer_activity, A.REVIEWER_ACTIVITY_SQL, False),
+    (jobs.image_share_by_month, A.IMAGE_SHARE_BY_MONTH_SQL, False),
 ]
 
 
