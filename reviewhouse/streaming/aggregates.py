@@ -49,19 +49,28 @@ def reject_counts(records: DataFrame) -> DataFrame:
 
 
 class _WriteSnapshot:
+    """Write each complete result into one of two slots, alternating.
+
+    The slot being rewritten is never the one holding the newest finished
+    result, so a reader that takes the rows with the greatest ``batch_id``
+    across both slots always sees one whole result.  Storage stays at two
+    results however long the stream runs, and a replayed micro-batch
+    rewrites the same slot with the same rows.
+    """
+
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.folder, f"batch_id={int(batch_id)}"))
+        slot = os.path.join(self.folder, f"slot={int(batch_id) % 2}")
+        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(slot)
 
 
 def run_complete(
     aggregate: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``aggregate`` in ``folder``: each micro-batch writes the full result
-    under ``batch_id=<n>``; ``latest`` reads the newest one."""
+    """Keep ``aggregate`` up to date in ``folder``; ``latest`` reads it."""
     w = (
         aggregate.writeStream.outputMode("complete")
         .foreachBatch(_WriteSnapshot(folder))
@@ -75,4 +84,4 @@ def latest(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent complete result written by ``run_complete``."""
     written = spark.read.parquet(folder)
     newest = written.select(F.max("batch_id")).scalar()
-    return written.where(F.col("batch_id") == newest).drop("batch_id")
+    return written.where(F.col("batch_id") == newest).drop("batch_id", "slot")
