@@ -132,3 +132,26 @@ def test_landing_line_stream_loads_gzip_files(spark, scratch_dir):
         ("2023/10/a.jsonl.gz", 4, "U2"),
     ]
     assert [(r.line_seq, r.reject_reason) for r in wh.rejects().collect()] == [(3, "malformed_json")]
+
+
+def test_new_bytes_under_a_seen_path_are_not_read_again(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    # Made-up review lines for the test.
+    line = ('{{"user_id":"{u}","asin":"B1","parent_asin":"P1","title":"t","text":"x","rating":5,'
+            '"helpful_vote":"2","verified_purchase":"true","timestamp":1600000000000}}')
+    with gzip.open(os.path.join(landing, "a.jsonl.gz"), "wt") as fh:
+        fh.write(line.format(u="U1") + "\n")
+    root, ckpt = os.path.join(scratch_dir, "wh"), os.path.join(scratch_dir, "ckpt")
+    LD.start_load(LD.landing_line_stream(spark, landing), root, ckpt, "stream_e", 1).awaitTermination()
+    with gzip.open(os.path.join(landing, "a.jsonl.gz"), "wt") as fh:
+        fh.write(line.format(u="U2") + "\n")
+    with gzip.open(os.path.join(landing, "b.jsonl.gz"), "wt") as fh:
+        fh.write(line.format(u="U3") + "\n")
+    LD.start_load(LD.landing_line_stream(spark, landing), root, ckpt, "stream_e", 1).awaitTermination()
+    wh = Warehouse(spark, root, "stream_e")
+    assert sorted((r.source_file, r.user_id) for r in wh.reviews().collect()) == [
+        ("a.jsonl.gz", "U1"),
+        ("b.jsonl.gz", "U3"),
+    ]
+    assert sorted(r[0] for r in wh.reviews().select("load_id").distinct().collect()) == [1, 2]
