@@ -49,7 +49,14 @@ def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch of the landing stream, so that a backlog is worked
+# off in bounded batches rather than one huge one.
+LANDING_FILES_PER_TRIGGER = 1000
+
+
+def landing_line_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = LANDING_FILES_PER_TRIGGER
+) -> DataFrame:
     """Stream of ``(source_file, line)`` from ``*.jsonl.gz`` files at any depth of ``folder``.
 
     ``source_file`` is the path relative to ``folder``.
