@@ -1,8 +1,10 @@
-"""Command line: ``python -m reviewhouse ingest|generate_report ...``.
+"""Command line: ``python -m reviewhouse ingest|generate_report|compact ...``.
 
 ``ingest`` loads every pending ``*.jsonl.gz`` file of a landing folder into
 the warehouse as one new load.  ``generate_report`` writes every analysis of
 the current reviews under a report folder and prints the manifest.
+``compact`` writes snapshots of the current reviews and images, so later
+reads resolve only the loads that came after.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from reviewhouse.sources.warehouse import Warehouse
 
 def _arguments(argv=None):
     parser = argparse.ArgumentParser(prog="reviewhouse", description="Load product reviews and report on them.")
-    parser.add_argument("command", choices=["ingest", "generate_report"])
+    parser.add_argument("command", choices=["ingest", "generate_report", "compact"])
+    parser.add_argument("--from-log", action="store_true", help="compact from the whole log (after rerunning a load)")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     parser.add_argument("--database", default="reviews_db", help="catalog database of the tables")
     parser.add_argument("--landing", help="landing folder to load (ingest)")
@@ -47,6 +50,10 @@ def main(argv=None) -> None:
             print(f"load {result.load_id}: {result.reviews_written} reviews, "
                   f"{result.images_written} images, {result.rejects_written} rejects")
             result.file_stats.show(truncate=False)
+    elif args.command == "compact":
+        for kind in ("reviews", "review_images"):
+            path = warehouse.compact(kind, from_log=args.from_log)
+            print(f"{kind}: {path or 'already compact'}")
     else:
         if not args.report:
             raise SystemExit("generate_report needs --report")

@@ -46,6 +46,24 @@ def rows_for_keys(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
     return stored.withColumn("_fp", key_fingerprint()).join(fps, "_fp", "left_semi").drop("_fp")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key fingerprint occurs in ``keys`` and the rest.
+
+    Both halves are filtered inside each map task against the same
+    fingerprint set (broadcast under the counted bound), so together they
+    hold every row exactly once; a fingerprint collision only moves a row
+    into the first half.
+    """
+    fps = keys.select(key_fingerprint().alias("_fp")).distinct()
+    if fps.count() <= MAX_BROADCAST_KEYS:
+        fps = F.broadcast(fps)
+    tagged = rows.withColumn("_fp", key_fingerprint())
+    return (
+        tagged.join(fps, "_fp", "left_semi").drop("_fp"),
+        tagged.join(fps, "_fp", "left_anti").drop("_fp"),
+    )
+
+
 def stored_keys(stored: DataFrame, incoming_keys: DataFrame | None = None) -> DataFrame:
     """Distinct stored keys, optionally only those an incoming batch can match.
 

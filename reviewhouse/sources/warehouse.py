@@ -6,7 +6,8 @@
 * ``review_images``: the first image of every accepted record that has one;
 * ``rejects``: records set aside, with their reason and raw text;
 * ``file_ledger``: the files each load read, by name and checksum;
-* ``load_file_stats``: the counters of each load, per file.
+* ``load_file_stats``: the counters of each load, per file;
+* ``snapshots``: compacted current rows, one folder per compaction.
 
 A load writes only its own ``load_id`` partition, with a static
 ``INSERT OVERWRITE ... PARTITION (load_id = n)``: a new load appends and a
@@ -21,12 +22,15 @@ which resolve every key to its current row (see ``operators.dedup``).
 
 from __future__ import annotations
 
+import datetime
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.dedup import last_images, latest_reviews
+from reviewhouse.operators.keys import split_by_keys
 from reviewhouse.schemas import IMAGE_COLUMNS, KEY, REVIEW_COLUMNS
 
 MAX_ROWS_PER_FILE = 50000
@@ -48,6 +52,9 @@ _REJECTS_DDL = """
 _LEDGER_DDL = """
   name STRING, checksum STRING, recorded_at TIMESTAMP_NTZ, load_id BIGINT"""
 
+_SNAPSHOTS_DDL = """
+  kind STRING, covered_through BIGINT, path STRING, written_at TIMESTAMP_NTZ"""
+
 _FILE_STATS_DDL = """
   source_file STRING, total_processed BIGINT, total_inserted BIGINT, batches_processed BIGINT,
   images_processed BIGINT, errors BIGINT, load_id BIGINT"""
@@ -92,6 +99,11 @@ class Warehouse:
                 f"OPTIONS (maxRecordsPerFile {self.max_rows_per_file})"
             )
             self._recover_partitions(name)
+        if not self.spark.catalog.tableExists(self.table("snapshots")):
+            self.spark.sql(
+                f"CREATE TABLE {self.table('snapshots')} ({_SNAPSHOTS_DDL}) USING parquet "
+                f"LOCATION '{self.root}/snapshot_log'"
+            )
 
     def _recover_partitions(self, name: str) -> None:
         """Register load partitions already present under the table folder.
@@ -151,10 +163,72 @@ class Warehouse:
         return self.spark.table(self.table(name)).where(F.col("load_id") == int(load_id))
 
     def current_reviews(self) -> DataFrame:
-        return latest_reviews(self.reviews())
+        """One row per key: the latest compacted snapshot folded with later loads."""
+        return self._current("reviews", self.reviews(), latest_reviews)
 
     def current_images(self) -> DataFrame:
-        return last_images(self.images())
+        """One image row per key: the latest compacted snapshot folded with later loads."""
+        return self._current("review_images", self.images(), last_images)
+
+    def current_reviews_from_log(self) -> DataFrame:
+        """The current reviews resolved from the whole log, ignoring snapshots."""
+        return latest_reviews(self.reviews())
+
+    # Compaction -----------------------------------------------------------
+    #
+    # Resolving a key's versions takes a maximum under a total order, so the
+    # current rows of (snapshot of loads <= n) + (loads > n) equal those of
+    # the whole log.  Only snapshot rows whose key occurs in the later loads
+    # need resolving again; they are picked out by a size-checked broadcast
+    # of key fingerprints, so the snapshot itself is never shuffled.  A
+    # snapshot assumes the loads it covers are final; after rerunning one of
+    # them, compact again with ``from_log=True``.
+
+    def _snapshot(self, kind: str) -> tuple[int, str] | None:
+        self.create_tables()
+        top = (
+            self.spark.table(self.table("snapshots"))
+            .where(F.col("kind") == kind)
+            .orderBy(F.col("covered_through").desc())
+            .select("covered_through", "path")
+            .first()
+        )
+        return None if top is None else (int(top[0]), top[1])
+
+    def _current(self, kind: str, log: DataFrame, resolve) -> DataFrame:
+        snap = self._snapshot(kind)
+        if snap is None:
+            return resolve(log)
+        covered, path = snap
+        base = self.spark.read.parquet(path).select(*log.columns)
+        later = log.where(F.col("load_id") > covered)
+        touched, untouched = split_by_keys(base, later.select(*KEY))
+        return untouched.unionByName(resolve(touched.unionByName(later)))
+
+    def compact(self, kind: str = "reviews", from_log: bool = False) -> str | None:
+        """Write the current rows of ``kind`` as a new snapshot folder and record it.
+
+        Returns the folder, or None when no load is newer than the last
+        snapshot.  The snapshot is written under a fresh name, never over one
+        being read, and recorded last.
+        """
+        log = self.reviews() if kind == "reviews" else self.images()
+        resolve = latest_reviews if kind == "reviews" else last_images
+        through = log.agg(F.max("load_id")).first()[0]
+        if through is None:
+            return None
+        snap = self._snapshot(kind)
+        if snap is not None and snap[0] >= through and not from_log:
+            return None
+        current = resolve(log) if from_log else self._current(kind, log, resolve)
+        path = f"{self.root}/snapshots/{kind}/through={int(through)}-{uuid.uuid4().hex[:8]}"
+        current.repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
+        written_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame(
+            [(kind, int(through), path, written_at)], "kind string, covered_through bigint, path string, written_at timestamp_ntz"
+        )
+        record.write.insertInto(self.table("snapshots"))
+        return path
 
     def register_views(self) -> None:
         """Expose the current rows as temporary views ``reviews`` and ``review_images``."""

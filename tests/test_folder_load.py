@@ -78,6 +78,7 @@ def test_command_line(spark, scratch_dir, capsys):
     wh_root = os.path.join(scratch_dir, "wh")
     main(["ingest", "--warehouse", wh_root, "--database", "cli_db", "--landing", landing])
     main(["ingest", "--warehouse", wh_root, "--database", "cli_db", "--landing", landing])
+    main(["compact", "--warehouse", wh_root, "--database", "cli_db"])
     main(["generate_report", "--warehouse", wh_root, "--database", "cli_db", "--report",
           os.path.join(scratch_dir, "report")])
     out = capsys.readouterr().out
