@@ -78,7 +78,7 @@ class Warehouse:
         return f"{self.database}.{name}"
 
     def create_tables(self) -> None:
-        """Create the database and the three tables if missing; safe to repeat.
+        """Create the database and every table if missing; safe to repeat.
 
         Re-attaching to an existing root picks up the loads already written.
         """
