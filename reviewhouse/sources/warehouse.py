@@ -189,7 +189,7 @@ class Warehouse:
         top = (
             self.spark.table(self.table("snapshots"))
             .where(F.col("kind") == kind)
-            .orderBy(F.col("covered_through").desc())
+            .orderBy(F.col("covered_through").desc(), F.col("written_at").desc(), F.col("path").desc())
             .select("covered_through", "path")
             .first()
         )
