@@ -53,8 +53,13 @@ def assess_records(records: DataFrame) -> DataFrame:
 
 
 def assess_lines(lines: DataFrame) -> DataFrame:
-    """Parse and assess raw text lines; blank lines are dropped here."""
-    return R.assess(parse_lines(lines).withColumnRenamed("line", "record"), F.col("malformed"))
+    """Parse and assess raw text lines; blank lines are dropped here.
+
+    The raw line is kept (as ``record``) only on rejected lines, the one
+    place it is stored, so a cached load does not hold every line twice.
+    """
+    assessed = R.assess(parse_lines(lines).withColumnRenamed("line", "record"), F.col("malformed"))
+    return assessed.withColumn("record", F.when(F.col("reject_reason").isNotNull(), F.col("record")))
 
 
 def load_records(
