@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up if needed."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="reviewhouse-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -28,9 +28,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable in this session."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    """Make ``DataFrame.checkpoint`` usable in this session.
+
+    With a remote (Spark Connect) session there is no local SparkContext;
+    the server then checkpoints to its own ``spark.checkpoint.dir``.
+    """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(spark))
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
