@@ -1,10 +1,11 @@
-"""Command line: ``python -m reviewhouse ingest|generate_report|compact ...``.
+"""Command line: ``python -m reviewhouse ingest|generate_report|compact|sql ...``.
 
 ``ingest`` loads every pending ``*.jsonl.gz`` file of a landing folder into
 the warehouse as one new load.  ``generate_report`` writes every analysis of
 the current reviews under a report folder and prints the manifest.
 ``compact`` writes snapshots of the current reviews and images, so later
-reads resolve only the loads that came after.
+reads resolve only the loads that came after.  ``sql`` runs a query over the
+temporary views ``reviews`` and ``review_images`` of the current rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from reviewhouse.sources.warehouse import Warehouse
 
 def _arguments(argv=None):
     parser = argparse.ArgumentParser(prog="reviewhouse", description="Load product reviews and report on them.")
-    parser.add_argument("command", choices=["ingest", "generate_report", "compact"])
+    parser.add_argument("command", choices=["ingest", "generate_report", "compact", "sql"])
+    parser.add_argument("--query", help="SQL over the views reviews and review_images (sql)")
     parser.add_argument("--from-log", action="store_true", help="compact from the whole log (after rerunning a load)")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     parser.add_argument("--database", default="reviews_db", help="catalog database of the tables")
@@ -50,6 +52,11 @@ def main(argv=None) -> None:
             print(f"load {result.load_id}: {result.reviews_written} reviews, "
                   f"{result.images_written} images, {result.rejects_written} rejects")
             result.file_stats.show(truncate=False)
+    elif args.command == "sql":
+        if not args.query:
+            raise SystemExit("sql needs --query")
+        warehouse.register_views()
+        spark.sql(args.query).show(100, truncate=False)
     elif args.command == "compact":
         for kind in ("reviews", "review_images"):
             path = warehouse.compact(kind, from_log=args.from_log)

@@ -81,6 +81,9 @@ def test_command_line(spark, scratch_dir, capsys):
     main(["compact", "--warehouse", wh_root, "--database", "cli_db"])
     main(["generate_report", "--warehouse", wh_root, "--database", "cli_db", "--report",
           os.path.join(scratch_dir, "report")])
+    main(["sql", "--warehouse", wh_root, "--database", "cli_db", "--query",
+          "SELECT count(*) AS n FROM reviews r LEFT JOIN review_images i USING (asin, user_id, parent_asin)"])
     out = capsys.readouterr().out
     assert "load 1: 12 reviews" in out and "nothing pending" in out
+    assert "|12 |" in out
     assert spark.read.parquet(os.path.join(scratch_dir, "report", "total_reviews")).first()[0] == 12
