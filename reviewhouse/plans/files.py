@@ -54,7 +54,9 @@ def list_landing_files(spark: SparkSession, folder: str, with_checksum: bool = F
     cols = [
         relative_to(F.col("path"), folder).alias("path"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        # The listing holds UTC wall-clock times, whatever the session time zone.
+        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+        .alias("modified_at"),
     ]
     if with_checksum:
         cols.append(F.sha2(F.col("content"), 256).alias("checksum"))

@@ -215,3 +215,23 @@ def test_landing_listing_of_missing_and_empty_folders(spark, scratch_dir):
     assert list_landing_files(spark, empty).count() == 0
     with pytest.raises(Exception):
         list_landing_files(spark, os.path.join(scratch_dir, "missing")).count()
+
+
+def test_landing_listing_times_are_utc(spark, scratch_dir):
+    from reviewhouse.plans.files import list_landing_files
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    path = os.path.join(landing, "a.jsonl.gz")
+    with open(path, "wb") as fh:
+        fh.write(b"x")
+    os.utime(path, (1600000000, 1600000000))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for tz in ["UTC", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got.append(list_landing_files(spark, landing).first().modified_at)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [datetime.datetime(2020, 9, 13, 12, 26, 40)] * 2
