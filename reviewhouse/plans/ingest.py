@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
 from reviewhouse.plans.files import list_landing_files, pending_files
-from reviewhouse.sources.jsonl import is_blank, parse_lines, read_feed_lines
+from reviewhouse.sources.jsonl import MAX_BROADCAST_FILES, is_blank, parse_lines, read_feed_lines
 from reviewhouse.sources.warehouse import Warehouse
 from reviewhouse.sources.workspace import folder_prefix, relative_to
 
@@ -198,6 +198,10 @@ def late_reviews(assessed: DataFrame, files: DataFrame, min_lag_days: int = 30)
         "source_file", "line_no", "asin", "user_id", fc.epoch_ms_to_timestamp().alias("review_time")
     )
     listing = files.select(F.col("path").alias("source_file"), F.col("modified_at").alias("file_time"))
+    # One listing row per file: broadcast it when the count allows, so the
+    # records of a very large file are never gathered into one join task.
+    if listing.count() <= MAX_BROADCAST_FILES:
+        listing = F.broadcast(listing)
     lag_us = F.expr("timestampdiff(MICROSECOND, review_time, file_time)")
     return (
         rows.join(listing, "source_file")
