@@ -30,6 +30,13 @@ def key_fingerprint() -> Column:
 MAX_BROADCAST_KEYS = 10_000_000
 
 
+def _fingerprints(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Distinct fingerprints of ``keys`` and whether they are few enough to broadcast."""
+    fps = keys.select(key_fingerprint().alias("_fp")).distinct()
+    small = fps.count() <= MAX_BROADCAST_KEYS
+    return (F.broadcast(fps) if small else fps), small
+
+
 def rows_for_keys(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
     """Stored rows whose key fingerprint matches an incoming key.
 
@@ -40,9 +47,7 @@ def rows_for_keys(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
     so fingerprint collisions only let a few extra rows through.  Filtering
     on the key never changes which version of a key is current.
     """
-    fps = incoming_keys.select(key_fingerprint().alias("_fp")).distinct()
-    if fps.count() <= MAX_BROADCAST_KEYS:
-        fps = F.broadcast(fps)
+    fps, _ = _fingerprints(incoming_keys)
     return stored.withColumn("_fp", key_fingerprint()).join(fps, "_fp", "left_semi").drop("_fp")
 
 
@@ -54,9 +59,7 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     hold every row exactly once; a fingerprint collision only moves a row
     into the first half.
     """
-    fps = keys.select(key_fingerprint().alias("_fp")).distinct()
-    if fps.count() <= MAX_BROADCAST_KEYS:
-        fps = F.broadcast(fps)
+    fps, _ = _fingerprints(keys)
     tagged = rows.withColumn("_fp", key_fingerprint())
     return (
         tagged.join(fps, "_fp", "left_semi").drop("_fp"),
@@ -64,40 +67,43 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     )
 
 
-def stored_keys(stored: DataFrame, incoming_keys: DataFrame | None = None) -> DataFrame:
-    """Distinct stored keys, optionally only those an incoming batch can match.
+def _matching_stored_keys(stored: DataFrame, incoming_keys: DataFrame) -> DataFrame:
+    """Distinct stored keys that an incoming batch can match.
 
     Deduplicating first (partially, inside every map task) means a key
-    stored in very many versions or copies reaches the join as one row, not
-    as a skewed partition.
+    stored in very many versions or copies reaches the join as one row.  The
+    result holds at most one key per incoming fingerprint (plus rare
+    collisions), so under the same bound it is broadcast to the final join,
+    and a key repeated many times in the batch is never gathered into one
+    task.
     """
-    rows = stored.select(*KEY)
-    if incoming_keys is not None:
-        rows = rows_for_keys(rows, incoming_keys)
-    return rows.distinct()
+    fps, small = _fingerprints(incoming_keys)
+    keys = stored.select(*KEY).withColumn("_fp", key_fingerprint()).join(fps, "_fp", "left_semi")
+    keys = keys.drop("_fp").distinct()
+    return F.broadcast(keys) if small else keys
 
 
 def existing_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming keys (distinct, all parts present) that are already stored."""
-    return incoming.join(stored_keys(stored, incoming), KEY, "left_semi")
+    return incoming.join(_matching_stored_keys(stored, incoming), KEY, "left_semi")
 
 
 def insert_if_absent(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose key is not stored yet; repeats of a new key all pass."""
-    return batch.join(stored_keys(stored, batch.select(*KEY)), KEY, "left_anti")
+    return batch.join(_matching_stored_keys(stored, batch.select(*KEY)), KEY, "left_anti")
 
 
 def maybe_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Flag each incoming key that may already be stored (no false negatives)."""
-    incoming_fp = incoming.select(key_fingerprint().alias("_fp")).distinct()
-    if incoming_fp.count() <= MAX_BROADCAST_KEYS:
-        incoming_fp = F.broadcast(incoming_fp)
+    incoming_fp, small = _fingerprints(incoming)
     stored_fp = (
         stored.select(key_fingerprint().alias("_fp"))
         .join(incoming_fp, "_fp", "left_semi")
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
+    if small:
+        stored_fp = F.broadcast(stored_fp)
     return (
         incoming.withColumn("_fp", key_fingerprint())
         .join(stored_fp, "_fp", "left")
