@@ -1,14 +1,13 @@
 """Checking incoming review keys against the stored ones.
 
-All three checks are joins on the review key.  ``existing_keys`` and
-``insert_if_absent`` are exact semi and anti joins.  ``maybe_stored`` is the
-cheap pre-check for very large stored tables: it compares 64-bit
-fingerprints of the keys instead of the keys themselves, so the stored side
-shrinks to one long per distinct key (deduplicated inside each map task
-before the shuffle) and the join moves eight bytes per key instead of three
-strings.  A stored key is never missed; an absent key is flagged only when
-its fingerprint collides with a stored one, which for 64-bit hashes is far
-rarer than one in a million.
+Every check starts with a semi-join reduction: the distinct 64-bit
+fingerprints of the incoming keys are counted and, under a fixed bound,
+broadcast, so each map task drops stored rows of other keys before anything
+is shuffled and the stored log is never moved as a whole.  ``existing_keys``
+and ``insert_if_absent`` then compare keys exactly.  ``maybe_stored``, the
+cheap pre-check, stops at fingerprints: a stored key is never missed, and an
+absent key is flagged only when its fingerprint collides with a stored one,
+which for 64-bit hashes is far rarer than one in a million.
 """
 
 from __future__ import annotations
