@@ -24,10 +24,14 @@ def _scalar_text(v):
     raise ValueError("not a scalar")
 
 
+def _reject_constant(name):
+    raise ValueError(f"not JSON: {name}")
+
+
 def _expected(line: str):
     """(malformed, fields) for one non-blank line, by the rules of the load."""
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=_reject_constant)
         if not isinstance(obj, dict):
             raise ValueError("not an object")
         out = {f: _scalar_text(obj.get(f)) for f in TEXT_FIELDS}
