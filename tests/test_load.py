@@ -62,6 +62,10 @@ LINES = [
     "'verified_purchase':'true','timestamp':1600000008000}",
     '{"user_id":"U11","asin":"B4","parent_asin":"P4","title":"t","text":"q","rating":NaN,"helpful_vote":"1",'
     '"verified_purchase":"true","timestamp":1600000009000}',
+    '{"user_id":"U12","asin":"B4","parent_asin":"P4","title":"t","text":"q","rating":5,"helpful_vote":"1",'
+    '"verified_purchase":"true","timestamp":1600000009000} {"user_id":"U13"}',
+    '{"user_id":"U14","asin":"B4","parent_asin":"P4","title":"t","text":"a} {b","rating":5,"helpful_vote":"1",'
+    '"verified_purchase":"true","timestamp":1600000009000,"extra":{"x":{"y":1}}}',
 ]
 
 
@@ -77,7 +81,7 @@ def test_line_outcomes(spark):
         1: None, 2: None, 3: None, 4: None, 5: None,
         6: "null_text_with_image", 7: "incomplete_image", 8: "malformed_json",
         11: None, 12: None, 13: "malformed_json", 14: "bad_helpful_vote",
-        15: "malformed_json", 16: "malformed_json",
+        15: "malformed_json", 16: "malformed_json", 17: "malformed_json", 18: None,
     }
 
 
@@ -95,10 +99,10 @@ def test_load_writes_tables_and_rerun_replaces(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="load_test_a", max_rows_per_file=2)
     assessed = IG.assess_lines(_lines_df(spark))
     first = IG.load_records(wh, assessed, 5, LOAD_TIME)
-    assert (first.reviews_written, first.images_written, first.rejects_written) == (7, 2, 7)
+    assert (first.reviews_written, first.images_written, first.rejects_written) == (8, 2, 8)
     again = IG.load_records(wh, assessed, 5, LOAD_TIME)
-    assert (again.reviews_written, again.images_written, again.rejects_written) == (7, 2, 7)
-    assert wh.reviews().count() == 7 and wh.rejects().count() == 7
+    assert (again.reviews_written, again.images_written, again.rejects_written) == (8, 2, 8)
+    assert wh.reviews().count() == 8 and wh.rejects().count() == 8
 
     current = {r.user_id: r for r in wh.current_reviews().collect()}
     assert current["U1"].text == "a\nb" and current["U1"].helpful_vote == 3
@@ -120,9 +124,9 @@ def test_load_writes_tables_and_rerun_replaces(spark, scratch_dir):
         assert keys == sorted(keys)
 
     second = IG.load_records(wh, IG.assess_lines(_lines_df(spark, "other.jsonl.gz")), 6, LOAD_TIME)
-    assert second.reviews_written == 7
-    assert wh.reviews().count() == 14
-    assert wh.current_reviews().count() == 4
+    assert second.reviews_written == 8
+    assert wh.reviews().count() == 16
+    assert wh.current_reviews().count() == 5
     assert {r.load_id for r in wh.current_images().collect()} == {6}
 
 
@@ -132,7 +136,7 @@ def test_reattach_recovers_loads(spark, scratch_dir):
     IG.load_records(wh, IG.assess_lines(_lines_df(spark)), 1, LOAD_TIME)
     other = Warehouse(spark, root, database="load_test_c")
     other.create_tables()
-    assert other.reviews().count() == 7
+    assert other.reviews().count() == 8
 
 
 def test_file_counters(spark):
@@ -141,7 +145,7 @@ def test_file_counters(spark):
     )
     stats = {r.source_file: r for r in IG.file_stats(IG.assess_lines(lines), 5, lines=lines).collect()}
     a = stats["nested/a.jsonl.gz"]
-    assert (a.total_processed, a.total_inserted, a.batches_processed, a.images_processed, a.errors) == (7, 7, 2, 2, 7)
+    assert (a.total_processed, a.total_inserted, a.batches_processed, a.images_processed, a.errors) == (8, 8, 2, 2, 8)
     b = stats["blank.jsonl.gz"]
     assert (b.total_processed, b.batches_processed, b.errors) == (0, 0, 0)
 
@@ -208,7 +212,7 @@ def test_load_keeps_file_counters(spark, scratch_dir):
     result = IG.load_records(wh, IG.assess_lines(_lines_df(spark)), 4, LOAD_TIME, batch_size=5)
     rows = result.file_stats.collect()
     assert [(r.source_file, r.total_processed, r.batches_processed, r.images_processed, r.errors) for r in rows] == [
-        ("nested/a.jsonl.gz", 7, 2, 2, 7)
+        ("nested/a.jsonl.gz", 8, 2, 2, 8)
     ]
 
 
