@@ -469,6 +469,16 @@ DEFAULT_ADHOC_SQL = (
     "FROM reviews r LEFT JOIN review_images i USING (asin, user_id, parent_asin) GROUP BY r.asin"
 )
 
+# The default query in DuckDB, with the two views spelled out.
+DEFAULT_ADHOC_SQL_TWIN = (
+    A.CURRENT_REVIEWS_SQL
+    + ", "
+    + A.CURRENT_IMAGES_SQL
+    + """
+SELECT r.asin, count(*)::BIGINT AS reviews, count(i.asin)::BIGINT AS with_image, avg(r.rating)::DOUBLE AS avg_rating
+FROM current_reviews r LEFT JOIN current_images i USING (asin, user_id, parent_asin) GROUP BY r.asin"""
+)
+
 
 def adhoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Run ``sql`` over temporary views ``reviews`` and ``review_images`` of the current rows."""

@@ -31,6 +31,19 @@ WITH current_reviews AS (
 )"""
 
 
+DEDUP_REVIEWS_LATEST_SQL = CURRENT_REVIEWS_SQL + """
+SELECT user_id, parent_asin, asin, title, text, rating, helpful_vote, verified_purchase, timestamp,
+       ingest_ts, load_id, source_file, line_seq
+FROM current_reviews"""
+
+DEDUP_IMAGES_LAST_SQL = """
+SELECT asin, parent_asin, user_id, small_image_url, medium_image_url, large_image_url, attachment_type,
+       ingest_ts, load_id, source_file, line_seq
+FROM stored_images
+QUALIFY row_number() OVER (
+  PARTITION BY asin, user_id, parent_asin ORDER BY load_id DESC, source_file DESC, line_seq DESC) = 1"""
+
+
 def _positive_votes() -> Column:
     return F.sum(F.when(F.col("helpful_vote") > 0, F.col("helpful_vote")).otherwise(F.lit(0))).cast("bigint")
 

@@ -10,6 +10,9 @@ from reviewhouse.plans import charts as C
 from tests.helpers import assert_matches_sql
 
 CASES = [
+    (jobs.dedup_reviews_latest, A.DEDUP_REVIEWS_LATEST_SQL, False),
+    (jobs.dedup_images_last, A.DEDUP_IMAGES_LAST_SQL, False),
+    (jobs.adhoc_sql, jobs.DEFAULT_ADHOC_SQL_TWIN, False),
     (jobs.total_reviews, A.TOTAL_REVIEWS_SQL, False),
     (jobs.unique_products, A.UNIQUE_PRODUCTS_SQL, False),
     (jobs.unique_users, A.UNIQUE_USERS_SQL, False),
