@@ -1,0 +1 @@
+"""Column expressions and small building blocks: cleaning rules, histograms and global positions."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: current-version resolution, record assessment and key checks."""
