@@ -80,8 +80,13 @@ def load_records(
         warehouse.write_load("load_file_stats", file_stats(assessed, batch_size), load_id)
     finally:
         assessed.unpersist()
-    counts = tuple(warehouse.load_rows(t, load_id).count() for t in ("reviews", "review_images", "rejects"))
     stats = warehouse.load_rows("load_file_stats", load_id).drop("load_id")
+    # The counters hold exactly the rows written to each table: one small
+    # aggregate instead of counting three tables.
+    totals = stats.agg(
+        F.sum("total_inserted").alias("reviews"), F.sum("images_processed").alias("images"), F.sum("errors").alias("rejects")
+    ).first()
+    counts = tuple(int(v or 0) for v in totals)
     log.info("load %d stored %d reviews and %d images, rejected %d records", load_id, *counts)
     return LoadResult(load_id, *counts, file_stats=stats)
 
