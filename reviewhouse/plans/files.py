@@ -11,6 +11,7 @@ and known names with new bytes both load.
 from __future__ import annotations
 
 import datetime
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,21 @@ def list_landing_files(spark: SparkSession, folder: str, with_checksum: bool = F
     return files.select(*cols)
 
 
+def with_checksums(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Add the SHA-256 ``checksum`` of each listed file (``path`` relative to ``folder``).
+
+    Only the listed files are read, each whole by one task.
+    """
+    base = folder if "://" in folder else os.path.abspath(folder)
+    paths = [base.rstrip("/") + "/" + r.path for r in files.select("path").toLocalIterator()]
+    if not paths:
+        return files.withColumn("checksum", F.lit(None).cast("string")).limit(0)
+    sums = spark.read.format("binaryFile").load(paths).select(
+        relative_to(F.col("path"), folder).alias("path"), F.sha2(F.col("content"), 256).alias("checksum")
+    )
+    return files.join(sums, "path")
+
+
 def duplicate_deliveries(listing: DataFrame) -> DataFrame:
     """Checksums shared by two or more load files, with their sorted paths."""
     return (

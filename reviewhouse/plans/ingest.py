@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
-from reviewhouse.plans.files import list_landing_files, pending_files
+from reviewhouse.plans.files import list_landing_files, pending_files, with_checksums
 from reviewhouse.sources.jsonl import MAX_BROADCAST_FILES, is_blank, parse_lines, read_feed_lines
 from reviewhouse.sources.warehouse import Warehouse
 from reviewhouse.sources.workspace import folder_prefix, relative_to
@@ -232,16 +232,22 @@ def load_folder(
 ) -> LoadResult | None:
     """The ``ingest`` command: load every pending ``*.jsonl.gz`` file under ``landing``.
 
-    Files are listed with their SHA-256 checksum; those whose (path, checksum)
-    pair is not in the warehouse ledger are read, assessed and stored as load
-    ``load_id``.  The ledger rows are written last, so a failure anywhere
-    before leaves the files pending and a rerun loads them again, replacing
-    whatever the failed attempt wrote.  Returns None when nothing is pending.
+    The folder is listed without reading any file.  A file whose path, size
+    and modification time were recorded by an earlier load is taken as
+    unchanged and skipped unread; only new or changed files are hashed, and
+    those whose (path, SHA-256) pair is not in the ledger are read, assessed
+    and stored as load ``load_id``.  The ledger rows are written last, so a
+    failure anywhere before leaves the files pending and a rerun loads them
+    again, replacing whatever the failed attempt wrote.  Returns None when
+    nothing is pending.
     """
     spark = warehouse.spark
     warehouse.create_tables()
-    listing = list_landing_files(spark, landing, with_checksum=True).checkpoint(eager=True)
-    pending = pending_files(listing, warehouse.ledger()).select("path", "checksum").checkpoint(eager=True)
+    listing = list_landing_files(spark, landing).checkpoint(eager=True)
+    seen = warehouse.ledger_listing().select(F.col("name").alias("path"), "size_bytes", "modified_at")
+    changed = listing.join(seen, ["path", "size_bytes", "modified_at"], "left_anti").checkpoint(eager=True)
+    hashed = with_checksums(spark, landing, changed)
+    pending = pending_files(hashed, warehouse.ledger()).checkpoint(eager=True)
     base = folder_prefix(landing)
     paths = [base + r.path for r in pending.select("path").toLocalIterator()]
     if not paths:
@@ -251,7 +257,11 @@ def load_folder(
     result = load_records(warehouse, assess_lines(relative), load_id, load_time, batch_size)
     warehouse.write_ledger(
         pending.select(
-            F.col("path").alias("name"), "checksum", fc.timestamp_ntz_literal(load_time).alias("recorded_at")
+            F.col("path").alias("name"),
+            "checksum",
+            fc.timestamp_ntz_literal(load_time).alias("recorded_at"),
+            "size_bytes",
+            "modified_at",
         ),
         load_id,
     )

@@ -50,7 +50,8 @@ _REJECTS_DDL = """
   source_file STRING, line_seq BIGINT, reject_reason STRING, record STRING, load_id BIGINT"""
 
 _LEDGER_DDL = """
-  name STRING, checksum STRING, recorded_at TIMESTAMP_NTZ, load_id BIGINT"""
+  name STRING, checksum STRING, recorded_at TIMESTAMP_NTZ, size_bytes BIGINT, modified_at TIMESTAMP_NTZ,
+  load_id BIGINT"""
 
 _SNAPSHOTS_DDL = """
   kind STRING, covered_through BIGINT, path STRING, written_at TIMESTAMP_NTZ"""
@@ -149,6 +150,10 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self.spark.table(self.table("file_ledger")).select("name", "checksum", "load_id", "recorded_at")
 
+    def ledger_listing(self) -> DataFrame:
+        """Recorded files with the size and modification time they were loaded with."""
+        return self.spark.table(self.table("file_ledger")).select("name", "checksum", "size_bytes", "modified_at")
+
     def reviews(self) -> DataFrame:
         return self.spark.table(self.table("reviews")).select(*REVIEW_COLUMNS)
 

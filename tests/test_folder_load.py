@@ -87,3 +87,25 @@ def test_command_line(spark, scratch_dir, capsys):
     assert "load 1: 12 reviews" in out and "nothing pending" in out
     assert "|12 |" in out
     assert spark.read.parquet(os.path.join(scratch_dir, "report", "total_reviews")).first()[0] == 12
+
+
+def test_unchanged_files_are_not_read_again(spark, scratch_dir, monkeypatch):
+    from reviewhouse.plans import files as FL
+
+    landing = os.path.join(scratch_dir, "landing")
+    _write(os.path.join(landing, "a.jsonl.gz"), [LINE.format(u="U1", t="one", r=5, ts=1600000000000)])
+    _write(os.path.join(landing, "b.jsonl.gz"), [LINE.format(u="U2", t="two", r=4, ts=1600000000000)])
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="folder_load_c")
+    assert IG.load_folder(wh, landing, 1, T0).reviews_written == 2
+
+    hashed = []
+    real = FL.with_checksums
+
+    def counting(spark_, folder, files):
+        hashed.extend(r.path for r in files.select("path").collect())
+        return real(spark_, folder, files)
+
+    monkeypatch.setattr(IG, "with_checksums", counting)
+    _write(os.path.join(landing, "c.jsonl.gz"), [LINE.format(u="U3", t="three", r=3, ts=1600000000000)])
+    assert IG.load_folder(wh, landing, 2, T0).reviews_written == 1
+    assert hashed == ["c.jsonl.gz"]
