@@ -22,14 +22,19 @@ from reviewhouse.sources.warehouse import Warehouse
 
 def _arguments(argv=None):
     parser = argparse.ArgumentParser(prog="reviewhouse", description="Load product reviews and report on them.")
-    parser.add_argument("command", choices=["ingest", "generate_report", "compact", "sql"])
+    parser.add_argument(
+        "command",
+        choices=["ingest", "generate_report", "compact", "sql"],
+        help="load pending landing files, write the report, compact the current rows, or run SQL",
+    )
     parser.add_argument("--query", help="SQL over the views reviews and review_images (sql)")
     parser.add_argument("--from-log", action="store_true", help="compact from the whole log (after rerunning a load)")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     parser.add_argument("--database", default="reviews_db", help="catalog database of the tables")
     parser.add_argument("--landing", help="landing folder to load (ingest)")
     parser.add_argument("--report", help="folder to write the report into (generate_report)")
-    parser.add_argument("--batch-size", type=int, default=ingest.BATCH_SIZE)
+    parser.add_argument("--batch-size", type=int, default=ingest.BATCH_SIZE,
+                        help="records per batch in the per-file load counters (ingest)")
     return parser.parse_args(argv)
 
 
