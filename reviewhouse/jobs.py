@@ -520,3 +520,8 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
 def image_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar month: reviews and the share whose key has a current image."""
     return A.image_share_by_month(current_reviews(spark, folder), current_images(spark, folder))
+
+
+def parent_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product family and calendar month: reviews, mean rating and products."""
+    return A.parent_rating_trend(current_reviews(spark, folder))

@@ -652,3 +652,19 @@ SELECT year(r.timestamp)::INTEGER AS year, month(r.timestamp)::INTEGER AS month,
        count(i.asin)::DOUBLE / count(*) AS image_share
 FROM current_reviews r LEFT JOIN current_images i USING (asin, user_id, parent_asin)
 GROUP BY 1, 2"""
+
+
+def parent_rating_trend(current: DataFrame) -> DataFrame:
+    """Per product family and calendar month: current reviews, mean rating and products."""
+    return current.groupBy("parent_asin", *_month_columns()).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("rating").alias("avg_rating"),
+        F.count_distinct("asin").alias("products"),
+    )
+
+
+PARENT_RATING_TREND_SQL = CURRENT_REVIEWS_SQL + """
+SELECT parent_asin, year(timestamp)::INTEGER AS year, month(timestamp)::INTEGER AS month,
+       count(*)::BIGINT AS review_count, avg(rating)::DOUBLE AS avg_rating,
+       count(DISTINCT asin)::BIGINT AS products
+FROM current_reviews GROUP BY 1, 2, 3"""

@@ -51,6 +51,7 @@ CASES = [
     (jobs.product_rating_spread, A.PRODUCT_RATING_SPREAD_SQL, False),
     (jobs.reviewer_activity, A.REVIEWER_ACTIVITY_SQL, False),
     (jobs.image_share_by_month, A.IMAGE_SHARE_BY_MONTH_SQL, False),
+    (jobs.parent_rating_trend, A.PARENT_RATING_TREND_SQL, False),
 ]
 
 
