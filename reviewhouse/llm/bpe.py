@@ -184,17 +184,10 @@ class Codec:
         if not len(data):
             return Encoded(np.zeros(0, np.uint32), np.zeros(len(at), np.int64))
         starts = piece_starts(data, at)
-        ends = np.append(starts, len(data))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+        pieces = T.slices(data, starts)
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        distinct = [self._ids(p) for p in pieces.dictionary.to_pylist()]
-        which = pieces.indices.to_numpy()
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
-        from_ = (np.cumsum(sizes) - sizes)[which]
-        sizes = sizes[which]
-        total = np.append(0, np.cumsum(sizes))
-        ids = np.frombuffer(b"".join(distinct), np.uint32)[np.repeat(from_ - total[:-1], sizes) + np.arange(total[-1])]
+        ids, total = T.joined_ids([self._ids(p) for p in pieces.dictionary.to_pylist()], pieces.indices.to_numpy())
         return Encoded(ids, total[np.searchsorted(starts, at)])
 
     def decode(self, encoded: Encoded) -> tuple[memoryview, np.ndarray]:

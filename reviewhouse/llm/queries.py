@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, quality
+from reviewhouse.llm import bpe, packing, quality
 from reviewhouse.sources.tables import read_table
 
 
@@ -25,3 +25,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of every document's byte-level token ids and of the text decoded from them."""
     return bpe.round_trip(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut and packed into sequences of at most 2048 tokens."""
+    return packing.pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=False)

@@ -145,3 +145,18 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     out[order[1:][same]] = True
     out[order[:-1][same]] = True
     return out
+
+
+def slices(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
+    """The runs of bytes between successive starts, each distinct one stored once."""
+    ends = np.append(starts, len(data))
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+
+
+def joined_ids(distinct: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of a sequence of pieces, given the ids of distinct ones (four bytes each), and each piece's first position."""
+    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+    first = (np.cumsum(sizes) - sizes)[which]
+    sizes = sizes[which]
+    total = np.append(0, np.cumsum(sizes))
+    return np.frombuffer(b"".join(distinct), np.uint32)[np.repeat(first - total[:-1], sizes) + np.arange(total[-1])], total
