@@ -34,8 +34,7 @@ LINE_SHARE, LINE_DOCUMENTS = 0.02, 20
 #: A document is depleted if less than this share of its words stands outside boilerplate.
 LEAST_LEFT = 0.25
 
-SYMBOLS = np.zeros(256, dtype=bool)
-SYMBOLS[list(b"#*$%&|<>")] = True
+SYMBOLS = T.byte_set(b"#*$%&|<>")
 
 #: Lower case, and one digit for all.
 NORMAL = T.LOWER.copy()

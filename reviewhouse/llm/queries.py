@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, packing, quality
+from reviewhouse.llm import bpe, packing, personal, quality, secrets
 from reviewhouse.sources.tables import read_table
 
 
@@ -30,3 +30,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut and packed into sequences of at most 2048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=False)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document."""
+    return secrets.find_secrets(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal.find_personal(read_table(spark, folder, "documents"))

@@ -24,7 +24,7 @@ INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, dtype=bool)
-SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACES[list(b" \t\n\v\f\r")] = True
 
 #: Bytes with A-Z lower-cased.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -62,17 +62,39 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]] if data else np.zeros(0, np.uint8), at - at[0]
 
 
-def find_words(data: np.ndarray, at: np.ndarray) -> Words:
-    """Runs of bytes other than white space; none crosses documents."""
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(SPACES[data], out=inside[1:-1])
-    edge = np.zeros(len(data) + 1, dtype=bool)
+def runs(inside: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of marked bytes; none crosses documents."""
+    padded = np.zeros(len(inside) + 2, dtype=bool)
+    padded[1:-1] = inside
+    edge = np.zeros(len(inside) + 1, dtype=bool)
     edge[at] = True
-    start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-    end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    return np.flatnonzero(padded[1:] & (~padded[:-1] | edge)), np.flatnonzero(padded[:-1] & (~padded[1:] | edge))
+
+
+def find_words(data: np.ndarray, at: np.ndarray) -> Words:
+    """Runs of bytes other than white space."""
+    start, end = runs(~SPACES[data], at)
     return Words(start, end, np.searchsorted(start, at))
 
 
+def sums(counts: np.ndarray) -> np.ndarray:
+    """Running sums from 0."""
+    out = np.zeros(len(counts) + 1, dtype=np.int64)
+    np.cumsum(counts, out=out[1:])
+    return out
+
+
+def char_positions(data: np.ndarray) -> np.ndarray:
+    """For each byte position, how many characters begin before it."""
+    return sums((data & 0xC0) != 0x80)
+
+
+def byte_set(members: bytes) -> np.ndarray:
+    out = np.zeros(256, dtype=bool)
+    out[list(members)] = True
+    return out
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all bits (a one-to-one mapping)."""
     h = h ^ (h >> np.uint64(30))
@@ -111,9 +133,9 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return prefix_sums(BYTE_VALUES[data])
 
 
-def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the runs start to end; equal runs have equal hashes wherever they stand."""
-    return mix((sums[end] - sums[start]) * powers(INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
+    return mix((prefix[end] - prefix[start]) * powers(INVERSE, len(prefix))[start] + (end - start).astype(np.uint64))
 
 
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
@@ -132,9 +154,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def per_document(counts: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sums of a per-byte or per-word measure over each document."""
-    sums = np.zeros(len(counts) + 1, dtype=np.int64)
-    np.cumsum(counts, out=sums[1:])
-    return np.diff(sums[at])
+    return np.diff(sums(counts)[at])
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
