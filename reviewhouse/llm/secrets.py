@@ -134,6 +134,13 @@ def learn_automaton(examples: list[bytes]) -> Automaton:
     return Automaton(follow, np.log(seen / seen.sum(axis=1, keepdims=True)))
 
 
+def typical_score(automaton: Automaton, examples: list[bytes]) -> float:
+    """What all but one in a hundred of the format's own examples reach per symbol."""
+    end = np.cumsum([len(x) for x in examples])
+    start = np.append(0, end[:-1])
+    return float(np.quantile(automaton.score(np.frombuffer(b"".join(examples), np.uint8), start, end) / (end - start), 0.01))
+
+
 def plain_spans(text: str) -> Iterator[tuple[Span, str]]:
     """Spans of the plain patterns with the credential in each."""
     if "=" in text or ":" in text:
@@ -159,14 +166,18 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
 
-def learn(docs: DataFrame, examples: int = EXAMPLES) -> dict[str, Automaton]:
-    """An automaton for each kind of credential and for ordinary words, from a bounded sample of each."""
+Formats = dict[str, tuple[Automaton, list[bytes]]]
+
+
+def learn(docs: DataFrame, examples: int = EXAMPLES) -> Formats:
+    """An automaton for each kind of credential and for ordinary words, from a bounded sample of each, with that sample."""
     rows = bounded_sample(docs.select("text").mapInArrow(_examples, "kind string, value string"), examples)
-    return {kind: learn_automaton([r.value.encode() for r in rows if r.kind == kind]) for kind in {r.kind for r in rows}}
+    samples = {kind: [r.value.encode() for r in rows if r.kind == kind] for kind in {r.kind for r in rows}}
+    return {kind: (learn_automaton(sample), sample) for kind, sample in samples.items()}
 
 
-def finder(automata: dict[str, Automaton]) -> Finder:
-    formats = [a for k, a in automata.items() if k != "word"]
+def finder(automata: Formats) -> Finder:
+    formats = [(a, typical_score(a, examples)) for k, (a, examples) in automata.items() if k != "word"]
 
     def run(texts: pa.Array) -> Iterator[tuple[list[Span], list[Span]]]:
         data, at = T.text_bytes(texts)
@@ -174,8 +185,9 @@ def finder(automata: dict[str, Automaton]) -> Finder:
         long = end - start >= LEAST_LENGTH
         start, end = start[long], end[long]
         if formats and "word" in automata:
-            best = np.max([a.score(data, start, end) for a in formats], axis=0)
-            words = np.maximum(*(automata["word"].score(x, start, end) for x in (data, T.LOWER[data])))  # a word may be in capitals
+            scores = [(a.score(data, start, end), least) for a, least in formats]
+            best = np.max([np.where(s >= least * (end - start), s, -np.inf) for s, least in scores], axis=0)
+            words = np.maximum(*(automata["word"][0].score(x, start, end) for x in (data, T.LOWER[data])))  # a word may be in capitals
             like = best > words + MARGIN
             start, end = start[like], end[like]
         else:
