@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, packing, personal, quality, secrets
+from reviewhouse.llm import bpe, packing, personal, quality, secrets, vectors
 from reviewhouse.sources.tables import read_table
 
 
@@ -40,3 +40,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal.find_personal(read_table(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9."""
+    return vectors.near_duplicates(read_table(spark, folder, "embeddings"))
