@@ -159,7 +159,7 @@ def number_groups(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def whole_words(data: np.ndarray, start: int, end: int) -> tuple[int, int]:
     """A group without the words at its ends that go on in other characters."""
-    edge = lambda i: i < 0 or i >= len(data) or T.SPACES[data[i]] or data[i] in b",;:!?\"'"
+    edge = lambda i: i < 0 or i >= len(data) or T.SPACES[data[i]] or data[i] in b",;:!?\"'"
     text = data[start:end].tobytes()
     if not edge(start - 1) and text[:1] != b" ":
         start += text.find(b" ") if b" " in text else len(text)

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, packing, personal, quality, secrets, vectors
+from reviewhouse.llm import bpe, markov, packing, personal, quality, secrets, vectors
 from reviewhouse.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.9."""
     return vectors.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a hidden Markov model of the corpus."""
+    return markov.score(read_table(spark, folder, "documents"))
