@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reviewhouse.llm import text as T
-from reviewhouse.llm.rows import documents, stored, with_decisions
+from reviewhouse.llm.rows import as_rows, documents, if_small, same_document, stored
 
 MIN_WORDS = 20
 #: Most words, in percent, that may stand in 8-word windows found twice or more in the text.
@@ -143,7 +143,8 @@ def without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
 
 def clean(docs: DataFrame, **limits) -> DataFrame:
     """The kept documents, in their own columns, without their boilerplate lines."""
-    kept = assess(docs, **limits).where("kept").select("doc_id", "text_key", "removed_lines").dropDuplicates(["doc_id", "text_key"])
-    gone = F.col("decision.removed_lines")
+    changes = stored(assess(docs, **limits).where(~F.col("kept") | F.col("removed_lines").isNotNull()).dropDuplicates(["doc_id", "text_key"]))
+    rows = same_document(as_rows(docs), if_small(changes.select("doc_id", "text_key", "kept", "removed_lines")), "left")
+    gone = F.col("removed_lines")
     text = F.when(gone.isNull(), F.col("row.text")).otherwise(without_lines("row.text", gone))
-    return with_decisions(docs, kept, "inner").select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    return rows.where(F.coalesce("kept", F.lit(True))).select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, markov, packing, personal, quality, secrets, vectors
+from reviewhouse.llm import bpe, markov, minhash, packing, personal, quality, secrets, vectors
 from reviewhouse.sources.tables import read_table
 
 
@@ -50,3 +50,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a hidden Markov model of the corpus."""
     return markov.score(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 85 percent of their five-word runs."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents")).drop("text_key")

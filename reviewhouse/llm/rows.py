@@ -21,12 +21,21 @@ def documents(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", text_key(), F.coalesce("text", F.lit("")).alias("text"), *columns)
 
 
-def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
-    """``row`` (all columns of a document) beside ``decision`` (all of its decision, one for each document)."""
-    left = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("left_id"), text_key().alias("left_key"))
-    right = decisions.select(F.struct("*").alias("decision"), F.col("doc_id").alias("right_id"), F.col("text_key").alias("right_key"))
-    on = F.col("left_id").eqNullSafe(F.col("right_id")) & (F.col("left_key") == F.col("right_key"))
-    return left.join(right, on, how).select("row", "decision")
+def if_small(frame: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """The frame, to be broadcast in a join if it has at most so many (narrow) rows; otherwise Spark chooses the join."""
+    return F.broadcast(frame) if frame.limit(most + 1).count() <= most else frame
+
+
+def same_document(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Joins rows of ``documents`` or of a whole table (``row``, see ``as_rows``) with decisions on ``doc_id`` and ``text_key``."""
+    right = decisions.withColumnsRenamed({"doc_id": "decided_id", "text_key": "decided_key"})
+    on = docs["doc_id"].eqNullSafe(right["decided_id"]) & (docs["text_key"] == right["decided_key"])
+    return docs.join(right, on, how)
+
+
+def as_rows(docs: DataFrame) -> DataFrame:
+    """All columns of each document in ``row``, beside what identifies it, so that no names clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", text_key())
 
 
 def stored(frame: DataFrame) -> DataFrame:
