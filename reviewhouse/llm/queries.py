@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, markov, minhash, packing, personal, quality, secrets, vectors
+from reviewhouse.llm import bpe, markov, minhash, packing, personal, quality, repeats, secrets, vectors
 from reviewhouse.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 percent of their five-word runs."""
     return minhash.near_duplicates(read_table(spark, folder, "documents")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that an earlier document has."""
+    return repeats.find_repeats(read_table(spark, folder, "documents")).drop("text_key", "spans")
