@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, markov, minhash, packing, personal, quality, repeats, secrets, vectors
+from reviewhouse.llm import bpe, licenses, markov, minhash, packing, personal, quality, repeats, secrets, vectors
 from reviewhouse.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages that an earlier document has."""
     return repeats.find_repeats(read_table(spark, folder, "documents")).drop("text_key", "spans")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
