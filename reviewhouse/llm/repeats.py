@@ -40,7 +40,9 @@ LENGTH = 50
 TRIGGER = 16
 PLACES = LENGTH - TRIGGER + 1
 #: Bytes of text in a block, and for each group that triggers or phrases are dealt to.
-BLOCK, GROUP = 16 << 20, 12 << 20
+BLOCK, GROUP = 8 << 20, 8 << 20
+#: Bytes that hashes are taken of at a time.
+AT_ONCE = 1 << 20
 LAST = np.iinfo(np.int64).max
 
 BLOCKS = "doc_ids array<long>, text_keys array<long>, sizes array<long>, text binary, triggers array<struct<part: int, sent: binary>>"
@@ -84,14 +86,21 @@ def parse(data: np.ndarray, at: np.ndarray) -> Phrases:
     )
 
 
+def stretches(at: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Successive items, given their first positions and the end, that hold ``AT_ONCE`` bytes at most, or one item."""
+    i = 0
+    while i < len(at) - 1:
+        j = max(i + 1, int(np.searchsorted(at, at[i] + AT_ONCE, side="right")) - 1)
+        yield i, j
+        i = j
+
+
 def parse_block(data: np.ndarray, at: np.ndarray) -> Phrases:
     """The same for a whole block, some documents at a time."""
-    out, i = [], 0
-    while i < len(at) - 1:
-        j = max(i + 1, int(np.searchsorted(at, at[i] + T.BLOCK_BYTES, side="right")) - 1)
+    out = []
+    for i, j in stretches(at):
         p = parse(data[at[i] : at[j]], at[i : j + 1] - at[i])
         out.append(p._replace(first=p.first + at[i], last=p.last + at[i], doc=p.doc + i))
-        i = j
     return Phrases(*(np.concatenate(x) for x in zip(*out)))
 
 
@@ -208,21 +217,27 @@ def _known_runs(rows: pa.Table) -> pa.Table:
         docs.append(np.frombuffer(body, np.int64, n, 8))
         sizes.append(np.frombuffer(body, np.uint8, n, 8 + 8 * n).astype(np.int64))
         texts.append(np.frombuffer(body, np.uint8, offset=8 + 9 * n))
-    doc, size = np.concatenate(docs), np.concatenate(sizes)
-    prefix = T.prefix_hashes(np.concatenate(texts))
-    end = np.cumsum(size)
-    phrase = T.span_hashes(prefix, end - size, end)
+    doc, size, text = np.concatenate(docs), np.concatenate(sizes), np.concatenate(texts)
+    at = np.append(0, np.cumsum(size))
+    phrase = np.concatenate([T.span_hashes(T.prefix_hashes(text[at[i] : at[j]]), at[i:j] - at[i], at[i + 1 : j + 1] - at[i]) for i, j in stretches(at)])
     order = np.lexsort((doc, phrase))
     new = np.diff(phrase[order], prepend=~phrase[order[:1]]) != 0
-    one, of = order[new], np.empty(len(order), np.int64)
+    first, of = order[new], np.empty(len(order), np.int64)
     of[order] = np.cumsum(new) - 1
+    place = np.argsort(first)  # as they lie in the text
+    one = first[place]
+    of = np.argsort(place)[of]
 
     # The dictionary's suffixes, as far as they are LENGTH long, brought into an order that puts equal ones together.
     runs = size[one] - LENGTH + 1
     ends = np.cumsum(runs)
-    nth = np.arange(ends[-1]) - np.repeat(ends - runs, runs)
-    start = np.repeat((end - size)[one], runs) + nth
-    suffix = T.span_hashes(prefix, start, start + LENGTH)
+    nth = (np.arange(ends[-1]) - np.repeat(ends - runs, runs)).astype(np.uint8)
+    suffix = np.empty(len(nth), np.uint64)
+    for i, j in stretches(at):
+        a, b = np.searchsorted(one, (i, j))
+        own = slice(ends[a] - runs[a], ends[b - 1]) if a < b else slice(0, 0)
+        start = np.repeat(at[one[a:b]] - at[i], runs[a:b]) + nth[own]
+        suffix[own] = T.span_hashes(T.prefix_hashes(text[at[i] : at[j]]), start, start + LENGTH)
     order = np.argsort(suffix)
     group = np.flatnonzero(np.diff(suffix[order], prepend=~suffix[order[:1]]))
     has = np.repeat(doc[one], runs)

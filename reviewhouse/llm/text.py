@@ -109,7 +109,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))
 
 
-@lru_cache(2)
+@lru_cache(6)
 def _powers(base: int, bits: int) -> np.ndarray:
     steps = np.full(1 << bits, base, dtype=np.uint64)
     steps[0] = 1
@@ -118,7 +118,7 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """The powers 0 to n - 1 of a number modulo 2**64."""
-    return _powers(base, max(22, (n - 1).bit_length()))[:n]
+    return _powers(base, max(20, (n - 1).bit_length()))[:n]
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
