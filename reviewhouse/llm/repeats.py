@@ -40,7 +40,7 @@ LENGTH = 50
 TRIGGER = 16
 PLACES = LENGTH - TRIGGER + 1
 #: Bytes of text in a block, and for each group that triggers or phrases are dealt to.
-BLOCK, GROUP = 8 << 20, 8 << 20
+BLOCK, GROUP = 8 << 20, 4 << 20
 #: Bytes that hashes are taken of at a time.
 AT_ONCE = 1 << 20
 LAST = np.iinfo(np.int64).max
@@ -59,6 +59,10 @@ class Phrases(NamedTuple):
     doc: np.ndarray
 
 
+def packed(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     n = 1
     while 2 * n <= width:
@@ -120,9 +124,9 @@ def _blocks(parts: int):
         data, size = np.concatenate(texts), np.concatenate(sizes)
         triggers = parse_block(data, np.append(0, np.cumsum(size))).trigger
         triggers, n = np.unique(triggers, return_counts=True)
-        sent = [{"part": p, "sent": triggers[s].tobytes() + np.packbits(n[s] > 1).tobytes()} for p, s in by_part(part_of(triggers, parts))]
+        sent = [{"part": p, "sent": triggers[s].astype(np.uint32).tobytes() + np.packbits(n[s] > 1).tobytes()} for p, s in by_part(part_of(triggers, parts))]
         kinds = [pa.list_(pa.int64())] * 3 + [pa.binary(), pa.list_(pa.struct([("part", pa.int32()), ("sent", pa.binary())]))]
-        row = [ids, keys, size, pa.compress(data.tobytes(), codec="zstd", asbytes=True), sent]
+        row = [ids, keys, size, packed(data.tobytes()), sent]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["doc_ids", "text_keys", "sizes", "text", "triggers"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +147,15 @@ def _blocks(parts: int):
 
 
 def _shared_triggers(rows: pa.Table) -> pa.Table:
-    """For each block's triggers of one part, whether another place in the corpus has them too."""
+    """For each block's triggers of one part, whether another place in the corpus has them too.
+
+    Within a part their lower halves tell triggers apart; the few that agree by chance are compared as phrases later.
+    """
     triggers, several = [], []
     for sent in rows.column("sent").to_pylist():
-        n = len(sent) * 8 // 65
-        triggers.append(np.frombuffer(sent, np.uint64, n))
-        several.append(np.unpackbits(np.frombuffer(sent, np.uint8, offset=8 * n), count=n).astype(bool))
+        n = len(sent) * 8 // 33
+        triggers.append(np.frombuffer(sent, np.uint32, n))
+        several.append(np.unpackbits(np.frombuffer(sent, np.uint8, offset=4 * n), count=n).astype(bool))
     own = np.concatenate(triggers)
     shared = T.repeated(own)
     known = np.unique(own[np.concatenate(several)])
@@ -201,7 +208,7 @@ def _distinct_phrases(parts: int):
             head = np.int64(len(one)).tobytes() + own.ids[own.phrases.doc[one]].tobytes() + size.astype(np.uint8).tobytes()
             body = head + text.tobytes()
             sent[0].append(part)
-            sent[1].append(np.int64(len(body)).tobytes() + pa.compress(body, codec="zstd", asbytes=True))
+            sent[1].append(np.int64(len(body)).tobytes() + packed(body))
         n = len(sent[0])
         return pa.table([pa.array(block.column("block").to_pylist() * n, pa.int64()), pa.array(sent[0], pa.int32()), pa.array(sent[1], pa.binary())], ["block", "part", "sent"])
 
@@ -260,12 +267,12 @@ def _remove(parts: int):
         p = own.phrases
         later = own.ids[p.doc] > own.ids[p.doc[own.distinct]][own.which]
         mask = np.where(later, np.uint64(2**64 - 1), mask)
-        change = np.zeros(len(own.data) + LENGTH, np.int64)
+        change = np.zeros(len(own.data) + LENGTH, np.int32)
         for nth in range(PLACES):
             hit = p.first[(mask >> np.uint64(nth) & np.uint64(1)).astype(bool) & (p.first + nth <= p.last)] + nth
             change[hit] += 1
             change[hit + LENGTH] -= 1
-        gone = np.cumsum(change)[: len(own.data)] > 0
+        gone = np.cumsum(change, dtype=np.int32)[: len(own.data)] > 0
         start, end = T.runs(gone, own.at)
         first = np.searchsorted(start, own.at)
         out = []
