@@ -28,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -45,7 +46,8 @@ BLOCK, GROUP = 8 << 20, 4 << 20
 AT_ONCE = 1 << 20
 LAST = np.iinfo(np.int64).max
 
-BLOCKS = "doc_ids array<long>, text_keys array<long>, sizes array<long>, text binary, triggers array<struct<part: int, sent: binary>>"
+#: Rows of a block: its triggers of one part, or (part null) some of its documents.
+BLOCKS = "block long, part int, sent binary, nth int, doc_ids array<long>, text_keys array<long>, sizes array<long>"
 RESULT = "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>"
 
 
@@ -120,28 +122,26 @@ def by_part(part: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def _blocks(parts: int):
-    def row(texts: list[np.ndarray], sizes: list[np.ndarray], ids: list, keys: list) -> pa.RecordBatch:
-        data, size = np.concatenate(texts), np.concatenate(sizes)
-        triggers = parse_block(data, np.append(0, np.cumsum(size))).trigger
-        triggers, n = np.unique(triggers, return_counts=True)
-        sent = [{"part": p, "sent": triggers[s].astype(np.uint32).tobytes() + np.packbits(n[s] > 1).tobytes()} for p, s in by_part(part_of(triggers, parts))]
-        kinds = [pa.list_(pa.int64())] * 3 + [pa.binary(), pa.list_(pa.struct([("part", pa.int32()), ("sent", pa.binary())]))]
-        row = [ids, keys, size, packed(data.tobytes()), sent]
-        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], ["doc_ids", "text_keys", "sizes", "text", "triggers"])
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.int32()] + [pa.list_(pa.int64())] * 3
+
+    def rows(block: int, held: list[tuple[np.ndarray, np.ndarray, list, list]]) -> pa.RecordBatch:
+        data, size = np.concatenate([x[0] for x in held]), np.concatenate([x[1] for x in held])
+        triggers, n = np.unique(parse_block(data, np.append(0, np.cumsum(size))).trigger, return_counts=True)
+        out = [(block, p, triggers[s].astype(np.uint32).tobytes() + np.packbits(n[s] > 1).tobytes(), None, None, None, None) for p, s in by_part(part_of(triggers, parts))]
+        out += [(block, None, packed(text.tobytes()), nth, ids, keys, sizes) for nth, (text, sizes, ids, keys) in enumerate(held)]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], [c.split()[0] for c in BLOCKS.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, list, list, list] = ([], [], [], [])
-        for block in T.blocks(batches):
-            data, at = T.text_bytes(block.column("text"))
-            held[0].append(data.copy())
-            held[1].append(np.diff(at))
-            held[2].extend(block.column("doc_id").to_pylist())
-            held[3].extend(block.column("text_key").to_pylist())
-            if sum(map(len, held[0])) >= BLOCK:
-                yield row(*held)
-                held = ([], [], [], [])
-        if held[2]:
-            yield row(*held)
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for some in T.blocks(batches, size=AT_ONCE):
+            data, at = T.text_bytes(some.column("text"))
+            held.append((data.copy(), np.diff(at), some.column("doc_id").to_pylist(), some.column("text_key").to_pylist()))
+            size += len(data)
+            if size >= BLOCK:
+                yield rows(block, held)
+                block, held, size = block + 1, [], 0
+        if held:
+            yield rows(block, held)
 
     return run
 
@@ -177,10 +177,12 @@ class Block(NamedTuple):
     which: np.ndarray
 
 
-def _open(row: dict, shared: list[dict], parts: int) -> Block:
-    at = np.append(0, np.cumsum(np.array(row["sizes"], np.int64)))
-    data = np.frombuffer(pa.decompress(row["text"], int(at[-1]), codec="zstd"), np.uint8)
-    ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)
+def _open(rows: pa.Table, shared: list[dict], parts: int) -> Block:
+    rows = rows.sort_by("nth")
+    sizes = rows.column("sizes").to_pylist()
+    at = np.append(0, np.cumsum(np.concatenate(sizes).astype(np.int64)))
+    data = np.concatenate([np.frombuffer(pa.decompress(text, sum(n), codec="zstd"), np.uint8) for text, n in zip(rows.column("sent").to_pylist(), sizes)])
+    ids = np.array([LAST if i is None else i for own in rows.column("doc_ids").to_pylist() for i in own], np.int64)
     phrases = parse_block(data, at)
     triggers = np.unique(phrases.trigger)
     answers, known = {x["part"]: x["answer"] for x in shared}, np.zeros(len(triggers), dtype=bool)
@@ -198,7 +200,7 @@ def _open(row: dict, shared: list[dict], parts: int) -> Block:
 
 def _distinct_phrases(parts: int):
     def run(block: pa.Table, shared: pa.Table) -> pa.Table:
-        own = _open(block.to_pylist()[0], shared.select(["part", "answer"]).to_pylist(), parts)
+        own = _open(block, shared.select(["part", "answer"]).to_pylist(), parts)
         sent: tuple[list, list] = ([], [])
         for part, s in by_part(own.part):
             one = own.distinct[s]
@@ -210,7 +212,7 @@ def _distinct_phrases(parts: int):
             sent[0].append(part)
             sent[1].append(np.int64(len(body)).tobytes() + packed(body))
         n = len(sent[0])
-        return pa.table([pa.array(block.column("block").to_pylist() * n, pa.int64()), pa.array(sent[0], pa.int32()), pa.array(sent[1], pa.binary())], ["block", "part", "sent"])
+        return pa.table([pa.array([block.column("block")[0].as_py()] * n, pa.int64()), pa.array(sent[0], pa.int32()), pa.array(sent[1], pa.binary())], ["block", "part", "sent"])
 
     return run
 
@@ -259,9 +261,8 @@ def _known_runs(rows: pa.Table) -> pa.Table:
 
 def _remove(parts: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
         answers = answers.select(["part", "answer", "step"]).to_pylist()
-        own = _open(row, [x for x in answers if x["step"] == 1], parts)
+        own = _open(block, [x for x in answers if x["step"] == 1], parts)
         masks = b"".join(x["answer"] for x in sorted((x for x in answers if x["step"] == 2), key=lambda x: x["part"]))
         mask = np.frombuffer(masks, np.uint64)[own.which]
         p = own.phrases
@@ -275,11 +276,13 @@ def _remove(parts: int):
         gone = np.cumsum(change, dtype=np.int32)[: len(own.data)] > 0
         start, end = T.runs(gone, own.at)
         first = np.searchsorted(start, own.at)
+        names = block.sort_by("nth").select(["doc_ids", "text_keys"]).to_pylist()
+        names = [pair for row in names for pair in zip(row["doc_ids"], row["text_keys"])]
         out = []
         for i, (a, b) in enumerate(zip(own.at, own.at[1:])):
             spans = np.stack([start[first[i] : first[i + 1]], end[first[i] : first[i + 1]]], axis=1) - a
             kept = own.data[a:b][~gone[a:b]]
-            out.append((row["doc_ids"][i], row["text_keys"][i], b - a, b - a - len(kept), len(spans), sha256(kept.tobytes()).hexdigest(), spans.reshape(-1)))
+            out.append((*names[i], b - a, b - a - len(kept), len(spans), sha256(kept.tobytes()).hexdigest(), spans.reshape(-1)))
         kinds = [pa.int64()] * 5 + [pa.string(), pa.list_(pa.int64())]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], [c.split()[0] for c in RESULT.split(", ")])
 
@@ -291,11 +294,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     texts = documents(docs)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // GROUP + 1
-    blocks = stored(texts.mapInArrow(_blocks(parts), BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-    triggers = blocks.select("block", F.explode("triggers").alias("t")).select("block", "t.*")
+    blocks = stored(texts.mapInArrow(_blocks(parts), BLOCKS))
+    triggers = blocks.where("part is not null").select("block", "part", "sent")
     shared = stored(triggers.groupBy("part").applyInArrow(_shared_triggers, "block long, part int, answer binary"))
 
-    text = blocks.drop("triggers")
+    text = blocks.where("part is null").drop("part")
     answers = shared.withColumnRenamed("block", "of_block")
     phrases = text.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_distinct_phrases(parts), "block long, part int, sent binary")
     known = phrases.groupBy("part").applyInArrow(_known_runs, "block long, part int, answer binary").withColumnRenamed("block", "of_block")
