@@ -87,8 +87,8 @@ def parse(data: np.ndarray, at: np.ndarray) -> Phrases:
     cut = np.flatnonzero((np.diff(place) != 0) | (np.diff(runs) != 1)) + 1
     first, last = runs[np.append(0, cut)], runs[np.append(cut, len(runs)) - 1]
     place = place[np.append(0, cut)]
-    return Phrases(
-        T.span_hashes(prefix, place, place + TRIGGER), T.span_hashes(prefix, first, last + LENGTH), first, last, np.searchsorted(at, first, side="right") - 1
+    return Phrases(  # the triggers' hashes are small ones, which are mixed again to deal them out evenly
+        T.mix(T.span_hashes(prefix, place, place + TRIGGER)), T.span_hashes(prefix, first, last + LENGTH), first, last, np.searchsorted(at, first, side="right") - 1
     )
 
 
