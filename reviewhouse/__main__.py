@@ -14,7 +14,6 @@ import argparse
 import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from reviewhouse.plans import ingest, report
 from reviewhouse.sources.warehouse import Warehouse
@@ -46,9 +45,7 @@ def main(argv=None) -> None:
     if args.command == "ingest":
         if not args.landing:
             raise SystemExit("ingest needs --landing")
-        top = warehouse.spark.table(warehouse.table("file_ledger")).agg(F.max("load_id")).first()[0]
-        top_reviews = warehouse.reviews().agg(F.max("load_id")).first()[0]
-        load_id = max(int(top or 0), int(top_reviews or 0)) + 1
+        load_id = warehouse.next_load_id()
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None, microsecond=0)
         result = ingest.load_folder(warehouse, args.landing, load_id, now, args.batch_size)
         if result is None:

@@ -113,7 +113,7 @@ def vote_is_unknown(vote: Column | str = "helpful_vote") -> Column:
 
 def _vote_integer(vote: Column | str) -> Column:
     v = _col(vote)
-    return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("bigint"))
+    return F.when(v.rlike(r"\A-?[0-9]+\z"), v.try_cast("bigint"))
 
 
 def vote_value(vote: Column | str = "helpful_vote") -> Column:

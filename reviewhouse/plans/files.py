@@ -3,7 +3,7 @@
 A load reads every ``*.jsonl.gz`` file at any depth of the landing folders,
 skipping names that start with ``_`` or ``.`` anywhere in their path (the
 same files Spark's own file listing skips).  The ledger records each file by
-name and SHA-256 checksum once its rows are stored, so a file is pending
+name and checksum once its rows are stored, so a file is pending
 when its (name, checksum) pair is not recorded: new names with known bytes
 and known names with new bytes both load.
 """
@@ -11,14 +11,13 @@ and known names with new bytes both load.
 from __future__ import annotations
 
 import datetime
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.functions.ordinal import with_position
-from reviewhouse.sources.workspace import relative_to
+from reviewhouse.sources.workspace import file_path, folder_prefix, literal_path, relative_to
 
 LOAD_SUFFIX = ".jsonl.gz"
 
@@ -39,44 +38,56 @@ def scan_folder(listing: DataFrame) -> DataFrame:
     return with_position(load_files(listing).select("path"), "path")
 
 
-def list_landing_files(spark: SparkSession, folder: str, with_checksum: bool = False) -> DataFrame:
-    """List a real landing folder like the ``feed_files`` table.
+def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` of each load file in a real landing folder.
 
     Uses the ``binaryFile`` source with a recursive lookup and a name filter,
-    so Spark lists the folder in parallel.  File contents are read only when
-    ``with_checksum`` is set.  A missing folder raises.
+    so Spark lists the folder in parallel and reads no contents.  A missing
+    folder raises.
     """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*" + LOAD_SUFFIX)
-        .load(folder)
+        .load(literal_path(folder))
     )
-    cols = [
-        relative_to(F.col("path"), folder).alias("path"),
+    return files.select(
+        relative_to(file_path(), folder).alias("path"),
         F.col("length").alias("size_bytes"),
         # The listing holds UTC wall-clock times, whatever the session time zone.
         F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
         .alias("modified_at"),
-    ]
-    if with_checksum:
-        cols.append(F.sha2(F.col("content"), 256).alias("checksum"))
-    return files.select(*cols)
+    )
 
 
-def with_checksums(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Add the SHA-256 ``checksum`` of each listed file (``path`` relative to ``folder``).
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """``path`` and a ``checksum`` of the lines and their order, from rows of the text reader (``path``, ``line``).
 
-    Only the listed files are read, each whole by one task.
+    A gzip file is read by one task, where row ids rise by one: the sum of
+    each line's hash times its id, less the first id times all hashes,
+    depends on the lines' places in the file only.
     """
-    base = folder if "://" in folder else os.path.abspath(folder)
-    paths = [base.rstrip("/") + "/" + r.path for r in files.select("path").toLocalIterator()]
+    rows = lines.select(
+        "path",
+        F.shiftrightunsigned(F.xxhash64("line"), 16).cast("decimal(15,0)").alias("h"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).cast("decimal(10,0)").alias("n"),
+    )
+    sums = rows.groupBy("path").agg(
+        F.count("*").alias("lines"), F.sum("h").alias("h"), F.sum(F.col("h") * F.col("n")).alias("hn"), F.min("n").alias("first")
+    )
+    placed = F.col("hn") - F.col("first") * F.col("h")
+    return sums.select("path", F.sha2(F.concat_ws(":", "lines", "h", placed), 256).alias("checksum"))
+
+
+def with_checksums(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Add the ``checksum`` of its lines to each listed file (``path`` relative to ``folder``), whatever its size."""
+    paths = [literal_path(folder_prefix(folder) + r.path) for r in files.select("path").toLocalIterator()]
     if not paths:
         return files.withColumn("checksum", F.lit(None).cast("string")).limit(0)
-    sums = spark.read.format("binaryFile").load(paths).select(
-        relative_to(F.col("path"), folder).alias("path"), F.sha2(F.col("content"), 256).alias("checksum")
-    )
-    return files.join(sums, "path")
+    text = spark.read.option("lineSep", "\n").text(paths)
+    sums = fingerprints(text.select(relative_to(file_path(), folder).alias("path"), F.col("value").alias("line")))
+    empty = F.sha2(F.lit("0"), 256)  # a file without lines
+    return files.join(sums, "path", "left").withColumn("checksum", F.coalesce("checksum", empty))
 
 
 def duplicate_deliveries(listing: DataFrame) -> DataFrame:

@@ -232,11 +232,9 @@ def load_folder(
 ) -> LoadResult | None:
     """The ``ingest`` command: load every pending ``*.jsonl.gz`` file under ``landing``.
 
-    The folder is listed without reading any file.  A file whose path, size
-    and modification time were recorded by an earlier load is taken as
-    unchanged and skipped unread; only new or changed files are hashed, and
-    those whose (path, SHA-256) pair is not in the ledger are read, assessed
-    and stored as load ``load_id``.  The ledger rows are written last, so a
+    Every file's lines are hashed, so a rewritten file is found even if its
+    size and modification time are as before.  Those whose (path, checksum)
+    pair is not in the ledger are assessed and stored as load ``load_id``.  The ledger rows are written last, so a
     failure anywhere before leaves the files pending and a rerun loads them
     again, replacing whatever the failed attempt wrote.  Returns None when
     nothing is pending.
@@ -244,9 +242,7 @@ def load_folder(
     spark = warehouse.spark
     warehouse.create_tables()
     listing = list_landing_files(spark, landing).checkpoint(eager=True)
-    seen = warehouse.ledger_listing().select(F.col("name").alias("path"), "size_bytes", "modified_at")
-    changed = listing.join(seen, ["path", "size_bytes", "modified_at"], "left_anti").checkpoint(eager=True)
-    hashed = with_checksums(spark, landing, changed)
+    hashed = with_checksums(spark, landing, listing)
     pending = pending_files(hashed, warehouse.ledger()).checkpoint(eager=True)
     base = folder_prefix(landing)
     paths = [base + r.path for r in pending.select("path").toLocalIterator()]

@@ -7,7 +7,9 @@
 * ``rejects``: records set aside, with their reason and raw text;
 * ``file_ledger``: the files each load read, by name and checksum;
 * ``load_file_stats``: the counters of each load, per file;
-* ``snapshots``: compacted current rows, one folder per compaction.
+* ``snapshots``: compacted current rows, one folder per compaction, and (without
+  a folder) loads that were written again after a compaction had covered them;
+* ``stream_batches``: the load id of each micro-batch of a continuous load.
 
 A load writes only its own ``load_id`` partition, with a static
 ``INSERT OVERWRITE ... PARTITION (load_id = n)``: a new load appends and a
@@ -56,6 +58,8 @@ _LEDGER_DDL = """
 _SNAPSHOTS_DDL = """
   kind STRING, covered_through BIGINT, path STRING, written_at TIMESTAMP_NTZ"""
 
+_STREAM_BATCHES_DDL = "stream STRING, batch_id BIGINT, load_id BIGINT"
+
 _FILE_STATS_DDL = """
   source_file STRING, total_processed BIGINT, total_inserted BIGINT, batches_processed BIGINT,
   images_processed BIGINT, errors BIGINT, load_id BIGINT"""
@@ -63,6 +67,10 @@ _FILE_STATS_DDL = """
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+
+
 class Warehouse:
     """The reviews, review_images, rejects, file_ledger and load_file_stats tables under ``root``."""
 
@@ -105,6 +113,28 @@ class Warehouse:
                 f"CREATE TABLE {self.table('snapshots')} ({_SNAPSHOTS_DDL}) USING parquet "
                 f"LOCATION '{self.root}/snapshot_log'"
             )
+        if not self.spark.catalog.tableExists(self.table("stream_batches")):
+            self.spark.sql(
+                f"CREATE TABLE {self.table('stream_batches')} ({_STREAM_BATCHES_DDL}) USING parquet "
+                f"LOCATION '{self.root}/stream_batches'"
+            )
+
+    def next_load_id(self) -> int:
+        """An id above every load that any table knows, rejects and micro-batches included."""
+        names = ("reviews", "review_images", "rejects", "file_ledger", "load_file_stats", "stream_batches")
+        tops = [self.spark.table(self.table(n)).agg(F.max("load_id")).first()[0] for n in names]
+        return max((int(t) for t in tops if t is not None), default=0) + 1
+
+    def stream_load_id(self, stream: str, batch_id: int, least: int = 1) -> int:
+        """The load id of a micro-batch: its own if it is replayed, else the next one (at least ``least``)."""
+        batches = self.spark.table(self.table("stream_batches"))
+        known = batches.where((F.col("stream") == stream) & (F.col("batch_id") == int(batch_id))).first()
+        if known:
+            return int(known["load_id"])
+        load_id = max(self.next_load_id(), int(least))
+        row = self.spark.createDataFrame([(stream, int(batch_id), load_id)], "stream string, batch_id bigint, load_id bigint")
+        row.coalesce(1).write.insertInto(self.table("stream_batches"))
+        return load_id
 
     def _recover_partitions(self, name: str) -> None:
         """Register load partitions already present under the table folder.
@@ -120,6 +150,7 @@ class Warehouse:
 
     def write_load(self, name: str, rows: DataFrame, load_id: int, sort_key: list[str] | None = None) -> None:
         """Replace partition ``load_id`` of table ``name`` with ``rows``."""
+        self._outdate_snapshots(name, load_id)
         columns = [c for c in self.spark.table(self.table(name)).columns if c != "load_id"]
         data = rows.select(*columns)
         if sort_key:
@@ -133,6 +164,7 @@ class Warehouse:
             )
         finally:
             self.spark.catalog.dropTempView(view)
+            self._outdate_snapshots(name, load_id)  # also those made while the load was written
 
     def write_reviews(self, rows: DataFrame, load_id: int) -> None:
         self.write_load("reviews", rows, load_id, KEY)
@@ -150,10 +182,6 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self.spark.table(self.table("file_ledger")).select("name", "checksum", "load_id", "recorded_at")
 
-    def ledger_listing(self) -> DataFrame:
-        """Recorded files with the size and modification time they were loaded with."""
-        return self.spark.table(self.table("file_ledger")).select("name", "checksum", "size_bytes", "modified_at")
-
     def reviews(self) -> DataFrame:
         return self.spark.table(self.table("reviews")).select(*REVIEW_COLUMNS)
 
@@ -186,19 +214,29 @@ class Warehouse:
     # the whole log.  Only snapshot rows whose key occurs in the later loads
     # need resolving again; they are picked out by a size-checked broadcast
     # of key fingerprints, so the snapshot itself is never shuffled.  A
-    # snapshot assumes the loads it covers are final; after rerunning one of
-    # them, compact again with ``from_log=True``.
+    # snapshot is no longer used once a load that it covers is written again.
+
+    def _outdate_snapshots(self, kind: str, load_id: int) -> None:
+        """Notes that a load was written again, if a snapshot in use covers it."""
+        if kind in ("reviews", "review_images") and (snap := self._snapshot(kind)) and snap[0] >= int(load_id):
+            self._log_snapshot(kind, load_id, None, _now())
+
+    def _log_snapshot(self, kind: str, load_id: int, path: str | None, at: datetime.datetime) -> None:
+        row = self.spark.createDataFrame(
+            [(kind, int(load_id), path, at)], "kind string, covered_through bigint, path string, written_at timestamp_ntz"
+        )
+        row.coalesce(1).write.insertInto(self.table("snapshots"))
 
     def _snapshot(self, kind: str) -> tuple[int, str] | None:
         self.create_tables()
-        top = (
-            self.spark.table(self.table("snapshots"))
-            .where(F.col("kind") == kind)
-            .orderBy(F.col("covered_through").desc(), F.col("written_at").desc(), F.col("path").desc())
-            .select("covered_through", "path")
-            .first()
-        )
-        return None if top is None else (int(top[0]), top[1])
+        rows = self.spark.table(self.table("snapshots")).where(F.col("kind") == kind).collect()  # one per compaction
+        again = [r for r in rows if r.path is None]
+        usable = [
+            r for r in rows
+            if r.path and not any(a.covered_through <= r.covered_through and a.written_at >= r.written_at for a in again)
+        ]
+        top = max(usable, key=lambda r: (r.covered_through, r.written_at, r.path), default=None)
+        return None if top is None else (int(top.covered_through), top.path)
 
     def _current(self, kind: str, log: DataFrame, resolve) -> DataFrame:
         snap = self._snapshot(kind)
@@ -217,6 +255,7 @@ class Warehouse:
         snapshot.  The snapshot is written under a fresh name, never over one
         being read, and recorded last.
         """
+        began = _now()
         log = self.reviews() if kind == "reviews" else self.images()
         resolve = latest_reviews if kind == "reviews" else last_images
         through = log.agg(F.max("load_id")).first()[0]
@@ -228,11 +267,7 @@ class Warehouse:
         current = resolve(log) if from_log else self._current(kind, log, resolve)
         path = f"{self.root}/snapshots/{kind}/through={int(through)}-{uuid.uuid4().hex[:8]}"
         current.repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
-        written_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame(
-            [(kind, int(through), path, written_at)], "kind string, covered_through bigint, path string, written_at timestamp_ntz"
-        )
-        record.write.insertInto(self.table("snapshots"))
+        self._log_snapshot(kind, through, path, began)
         return path
 
     def register_views(self) -> None:

@@ -9,6 +9,7 @@ given, because a machine-local folder is not visible to other executors.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,8 +56,18 @@ def folder_prefix(folder: str) -> str:
     return base.rstrip("/") + "/"
 
 
+def file_path() -> Column:
+    """Path of the file that a row was read from, as it's named (``_metadata.file_path`` is URL-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def relative_to(path: Column, folder: str) -> Column:
-    """Path of each file relative to ``folder`` (paths from ``_metadata.file_path``)."""
+    """Path of each file relative to ``folder`` (paths from ``file_path``)."""
     base = folder_prefix(folder)
     plain = path if "://" in folder else F.regexp_replace(path, r"^file:(//)?", "")
     return F.when(plain.startswith(base), F.substring(plain, len(base) + 1, 1 << 30)).otherwise(plain)

@@ -8,13 +8,12 @@ Two stream sources feed the same micro-batch writer:
 * ``record_stream`` watches a folder of Parquet files holding raw records
   that already carry ``source_file`` and ``line_no``.
 
-``StreamLoad`` is a ``foreachBatch`` writer.  Micro-batch ``n`` is written
-as load ``base + n`` with the batch load's own code (``plans.ingest``), and
-each write replaces its own ``load_id`` partition, so a micro-batch that
-Spark replays after a failure overwrites exactly its own earlier output.
-``base`` is chosen once, above every load id already stored, and saved
-beside the checkpoint so load ids keep rising across restarts and across
-batch and stream loads.  A file is picked up once, by path: the stream
+``StreamLoad`` is a ``foreachBatch`` writer.  A new micro-batch takes the
+warehouse's next load id, which is recorded for it, and is written with the
+batch load's own code (``plans.ingest``).  Each write replaces its own
+``load_id`` partition, so a micro-batch that Spark replays after a failure
+overwrites exactly its own earlier output, and ids never meet those of batch
+loads.  Files read as lines are recorded in the file ledger.  A file is picked up once, by path: the stream
 checkpoint records the files it has consumed.  No watermark is used and
 nothing is deduplicated on the way in, so late reviews are always stored;
 the current-review views resolve versions on read.
@@ -30,11 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewhouse.functions import cleaning as fc
 from reviewhouse.plans import ingest as IG
+from reviewhouse.plans.files import fingerprints
 from reviewhouse.schemas import RAW_RECORD
 from reviewhouse.sources.jsonl import number_lines
 from reviewhouse.sources.warehouse import Warehouse
-from reviewhouse.sources.workspace import relative_to
+from reviewhouse.sources.workspace import file_path, relative_to
 
 POSITIONED_RECORD = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *RAW_RECORD.fields]
@@ -69,43 +70,37 @@ def landing_line_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rel = relative_to(F.col("_metadata.file_path"), folder)
+    rel = relative_to(file_path(), folder)
     return reader.load(folder).select(rel.alias("source_file"), F.col("value").alias("line"))
 
 
-def load_id_base(spark: SparkSession, checkpoint: str, first_load_id: int) -> int:
-    """The load id of micro-batch 0, fixed when the stream first starts."""
-    marker = os.path.join(checkpoint, "load_id_base")
-    try:
-        return int(spark.read.parquet(marker).first()["base"])
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    spark.createDataFrame([(int(first_load_id),)], "base bigint").coalesce(1).write.parquet(marker)
-    return int(first_load_id)
-
-
 class StreamLoad:
     """``foreachBatch`` writer that stores each micro-batch as one load."""
 
-    def __init__(self, warehouse_root: str, database: str, base_load_id: int, lines: bool,
+    def __init__(self, warehouse_root: str, database: str, stream: str, first_load_id: int, lines: bool,
                  clock=None, batch_size: int = IG.BATCH_SIZE):
         self.warehouse_root = warehouse_root
         self.database = database
-        self.base_load_id = int(base_load_id)
+        self.stream = stream
+        self.first_load_id = int(first_load_id)
         self.lines = lines
         self.clock = clock or (lambda: datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
         self.batch_size = batch_size
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         warehouse = Warehouse(batch.sparkSession, self.warehouse_root, self.database)
-        load_id = self.base_load_id + int(batch_id)
+        load_id = warehouse.stream_load_id(self.stream, batch_id, self.first_load_id)
         if self.lines:
             cached = batch.persist()
             try:
                 files = cached.select("source_file").distinct().count()
                 assessed = IG.assess_lines(number_lines(cached, files))
-                IG.load_records(warehouse, assessed, load_id, self.clock(), self.batch_size)
+                now = self.clock()
+                IG.load_records(warehouse, assessed, load_id, now, self.batch_size)
+                files = fingerprints(cached.select(F.col("source_file").alias("path"), "line"))
+                unknown = [F.lit(None).cast("bigint").alias("size_bytes"), F.lit(None).cast("timestamp_ntz").alias("modified_at")]
+                recorded = fc.timestamp_ntz_literal(now).alias("recorded_at")
+                warehouse.write_ledger(files.select(F.col("path").alias("name"), "checksum", recorded, *unknown), load_id)
             finally:
                 cached.unpersist()
         else:
@@ -129,8 +124,7 @@ def start_load(
     """
     spark = stream.sparkSession
     Warehouse(spark, warehouse_root, database).create_tables()
-    base = load_id_base(spark, checkpoint, first_load_id)
-    writer = StreamLoad(warehouse_root, database, base, lines="line" in stream.columns)
+    writer = StreamLoad(warehouse_root, database, checkpoint, first_load_id, lines="line" in stream.columns)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(checkpoint, "load"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()

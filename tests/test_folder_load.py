@@ -89,23 +89,53 @@ def test_command_line(spark, scratch_dir, capsys):
     assert spark.read.parquet(os.path.join(scratch_dir, "report", "total_reviews")).first()[0] == 12
 
 
-def test_unchanged_files_are_not_read_again(spark, scratch_dir, monkeypatch):
-    from reviewhouse.plans import files as FL
+def test_rewrite_with_equal_size_and_time_loads(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "landing", "a.jsonl.gz")
+    _write(path, [LINE.format(u="U1", t="one", r=5, ts=1600000000000)])
+    before = os.stat(path)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="folder_load_c")
+    assert IG.load_folder(wh, os.path.dirname(path), 1, T0).reviews_written == 1
+    _write(path, [LINE.format(u="U2", t="one", r=5, ts=1600000000000)])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert IG.load_folder(wh, os.path.dirname(path), 2, T0).reviews_written == 1
+    assert IG.load_folder(wh, os.path.dirname(path), 3, T0) is None
+    assert {r.user_id for r in wh.reviews().collect()} == {"U1", "U2"}
+
 
+def test_file_names_with_special_characters(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
-    _write(os.path.join(landing, "a.jsonl.gz"), [LINE.format(u="U1", t="one", r=5, ts=1600000000000)])
-    _write(os.path.join(landing, "b.jsonl.gz"), [LINE.format(u="U2", t="two", r=4, ts=1600000000000)])
-    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="folder_load_c")
-    assert IG.load_folder(wh, landing, 1, T0).reviews_written == 2
+    names = ["br[1].jsonl.gz", "sp ace.jsonl.gz", "per%20cent+.jsonl.gz", "st*r{a}.jsonl.gz"]
+    for i, name in enumerate(names):
+        _write(os.path.join(landing, name), [LINE.format(u=f"U{i}", t="x", r=5, ts=1600000000000)])
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="folder_load_d")
+    assert IG.load_folder(wh, landing, 1, T0).reviews_written == len(names)
+    assert {r.source_file for r in wh.reviews().collect()} == {r.name for r in wh.ledger().collect()} == set(names)
 
-    hashed = []
-    real = FL.with_checksums
 
-    def counting(spark_, folder, files):
-        hashed.extend(r.path for r in files.select("path").collect())
-        return real(spark_, folder, files)
+def test_stream_and_batch_loads_share_ids_and_ledger(spark, scratch_dir):
+    from reviewhouse.streaming import load as LD
 
-    monkeypatch.setattr(IG, "with_checksums", counting)
-    _write(os.path.join(landing, "c.jsonl.gz"), [LINE.format(u="U3", t="three", r=3, ts=1600000000000)])
-    assert IG.load_folder(wh, landing, 2, T0).reviews_written == 1
-    assert hashed == ["c.jsonl.gz"]
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "wh")
+    wh = Warehouse(spark, root, database="folder_load_e")
+    stream = lambda: LD.start_load(LD.landing_line_stream(spark, landing), root, os.path.join(scratch_dir, "ckpt"), "folder_load_e", 1).awaitTermination()
+    _write(os.path.join(landing, "a.jsonl.gz"), [LINE.format(u="U1", t="one", r=5, ts=1600000000000)])
+    stream()
+    assert IG.load_folder(wh, landing, wh.next_load_id(), T0) is None
+    _write(os.path.join(landing, "b.jsonl.gz"), [LINE.format(u="U2", t="two", r=5, ts=1600000000000)])
+    assert IG.load_folder(wh, landing, wh.next_load_id(), T0).load_id == 2
+    _write(os.path.join(landing, "c.jsonl.gz"), [LINE.format(u="U3", t="three", r=5, ts=1600000000000)])
+    stream()
+    assert {"U1", "U2", "U3"} == {r.user_id for r in wh.reviews().collect()}
+
+
+def test_snapshot_is_not_used_after_a_covered_load_is_written_again(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="folder_load_f")
+    _write(os.path.join(landing, "a.jsonl.gz"), [LINE.format(u="U1", t="one", r=5, ts=1600000000000)])
+    IG.load_folder(wh, landing, 1, T0)
+    wh.compact("reviews")
+    _write(os.path.join(landing, "b.jsonl.gz"), [LINE.format(u=f"U{i}", t="two", r=5, ts=1600000000000) for i in (2, 3)])
+    IG.load_folder(wh, landing, 1, T0)
+    assert {r.user_id for r in wh.current_reviews().collect()} == {r.user_id for r in wh.reviews().collect()} == {"U2", "U3"}
+    wh.compact("reviews")
+    assert wh.current_reviews().count() == 2

@@ -183,7 +183,7 @@ def test_landing_listing_skips_other_files(spark, scratch_dir):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "wb") as fh:
             fh.write(b"data")
-    got = sorted(r.path for r in list_landing_files(spark, landing, with_checksum=True).collect())
+    got = sorted(r.path for r in list_landing_files(spark, landing).collect())
     assert got == ["a/x.jsonl.gz", "y.jsonl.gz"]
 
 

@@ -68,7 +68,7 @@ def test_replayed_micro_batch_replaces_its_rows(spark, sf001, scratch_dir):
     records = read_table(spark, sf001, "review_records")
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), "stream_b")
     wh.create_tables()
-    writer = LD.StreamLoad(wh.root, "stream_b", 50, lines=False)
+    writer = LD.StreamLoad(wh.root, "stream_b", "records", 50, lines=False)
     writer(records, 0)
     writer(records, 0)
     assert wh.reviews().count() == RC.ingest_rows(records, 0, datetime.datetime(2000, 1, 1)).count()
