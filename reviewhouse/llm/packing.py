@@ -15,7 +15,6 @@ sequence are cut.  Every row of the input is packed, repeated ones each time.
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from reviewhouse.llm import text as T
 
 END_ID = 1
-KEPT_PIECES = 400_000
+KEPT_PIECES = 800_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -46,13 +45,23 @@ class WordTokenizer:
     """Ids of a word-level BPE tokenizer, which drops white space; each distinct word is encoded once."""
 
     def __init__(self, definition: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # Taken one by one, the steps know no special tokens: their names in a text are ordinary text.
+        tokenizer = Tokenizer.from_buffer(definition)
+        self.normalizer, self.pre_tokenizer, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, piece: bytes) -> bytes:
+        """Ids of a piece, four bytes each, by the tokenizer's own steps; a word of plain small letters needs the last one only."""
+        text = piece.decode("utf-8", "replace").strip(" ")
+        if text.isascii() and text.isalpha():
+            parts = [text]
+        else:
+            parts = [part for part, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
+        self.known[piece] = ids = array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+        return ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents in a row, each with the end token, and where each document starts, with the total last."""
         data, at = T.text_bytes(texts)
@@ -62,16 +71,15 @@ class WordTokenizer:
         letter = (data >= 97) & (data <= 122)
         mark = ~letter & ~space & (data < 128) & ((data < 48) | (data > 57))
         # The tokenizer never joins a letter and a mark after it, or a mark and a letter, except in contractions.
-        begins = letter[:-1] & mark[1:] | mark[:-1] & (data[:-1] != 0x27) & letter[1:]
-        starts = np.union1d(T.find_words(data, at).start, np.flatnonzero(begins) + 1)
+        begins = np.zeros(len(data), dtype=bool)
+        begins[1:] = letter[:-1] & mark[1:] | mark[:-1] & (data[:-1] != 0x27) & letter[1:]
+        begins[T.find_words(data, at).start] = True
+        starts = np.flatnonzero(begins)
         pieces = T.slices(data, starts)
         words = pieces.dictionary.to_pylist()
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            self.known[word] = array("I", encoded.ids).tobytes()
-        ids, total = T.joined_ids([self.known[w] for w in words], pieces.indices.to_numpy())
+        ids, total = T.joined_ids([self.known.get(w) or self._ids(w) for w in words], pieces.indices.to_numpy())
         ends = total[np.searchsorted(starts, at)]
         return np.insert(ids, ends[1:], END_ID), ends + np.arange(len(ends))
 
