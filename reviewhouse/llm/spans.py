@@ -45,7 +45,17 @@ def find(docs: DataFrame, finder: Finder, kinds: Sequence[str], order: Callable[
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, " + ", ".join(f"n_{k} long" for k in kinds) + ", base_sha256 string, spans string")
 
 
+#: Most examples in one share of a sample; up to 1000 rows of a group, Spark applies the limit before it shuffles them.
+MOST_SHARED = 500
+
+
 def bounded_sample(examples: DataFrame, most: int) -> list:
-    """Up to ``most`` distinct examples (``kind``, ``value``) of each kind, those with the smallest hashes."""
-    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    return examples.distinct().withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= most).drop("n").collect()
+    """Up to ``most`` distinct examples (``kind``, ``value``) of each kind, those with the smallest hashes.
+
+    Larger samples are put together from equal shares, which the hash deals
+    out, so that each task passes on no more than its part of the sample.
+    """
+    shares = -(-most // MOST_SHARED)
+    hashed = examples.distinct().withColumn("hash", F.xxhash64("value")).withColumn("share", F.pmod("hash", F.lit(shares)))
+    by_hash = Window.partitionBy("kind", "share").orderBy("hash", "value")
+    return hashed.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= -(-most // shares)).select("kind", "value").collect()
