@@ -34,6 +34,8 @@ def _arguments(argv=None):
     parser.add_argument("--report", help="folder to write the report into (generate_report)")
     parser.add_argument("--batch-size", type=int, default=ingest.BATCH_SIZE,
                         help="records per batch in the per-file load counters (ingest)")
+    parser.add_argument("--first-load-wins", action="store_true",
+                        help="leave out reviews whose key an earlier load has stored (ingest)")
     return parser.parse_args(argv)
 
 
@@ -47,7 +49,7 @@ def main(argv=None) -> None:
             raise SystemExit("ingest needs --landing")
         load_id = warehouse.next_load_id()
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None, microsecond=0)
-        result = ingest.load_folder(warehouse, args.landing, load_id, now, args.batch_size)
+        result = ingest.load_folder(warehouse, args.landing, load_id, now, args.batch_size, args.first_load_wins)
         if result is None:
             print("nothing pending")
         else:

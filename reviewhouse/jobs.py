@@ -51,17 +51,17 @@ def dedup_images_last(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Number of current reviews (one per key)."""
-    return A.total_reviews(current_reviews(spark, folder))
+    return A.total_reviews(read_table(spark, folder, "stored_reviews"))
 
 
 def unique_products(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of distinct products among the current reviews."""
-    return A.unique_products(current_reviews(spark, folder))
+    return A.unique_products(read_table(spark, folder, "stored_reviews"))
 
 
 def unique_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of distinct reviewers among the current reviews."""
-    return A.unique_users(current_reviews(spark, folder))
+    return A.unique_users(read_table(spark, folder, "stored_reviews"))
 
 
 def date_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,7 +460,7 @@ def approx_monthly_unique_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Products holding at least 1% of current reviews, from bounded per-task summaries."""
+    """Products holding at least 1% of current reviews, from one bounded sketch per task."""
     return S.approx_top_products(current_reviews(spark, folder), share)
 
 

@@ -70,16 +70,13 @@ def _matching_stored_keys(stored: DataFrame, incoming_keys: DataFrame) -> DataFr
     """Distinct stored keys that an incoming batch can match.
 
     Deduplicating first (partially, inside every map task) means a key
-    stored in very many versions or copies reaches the join as one row.  The
-    result holds at most one key per incoming fingerprint (plus rare
-    collisions), so under the same bound it is broadcast to the final join,
-    and a key repeated many times in the batch is never gathered into one
-    task.
+    stored in very many versions or copies reaches the join as one row.  How
+    that join runs is left to adaptive execution, which knows the size of the
+    matching keys by then and splits a key repeated many times in the batch.
     """
-    fps, small = _fingerprints(incoming_keys)
+    fps, _ = _fingerprints(incoming_keys)
     keys = stored.select(*KEY).withColumn("_fp", key_fingerprint()).join(fps, "_fp", "left_semi")
-    keys = keys.drop("_fp").distinct()
-    return F.broadcast(keys) if small else keys
+    return keys.drop("_fp").distinct()
 
 
 def existing_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -56,27 +56,31 @@ def _month_columns() -> list[Column]:
     return [F.year("timestamp").alias("year"), F.month("timestamp").alias("month")]
 
 
-def total_reviews(current: DataFrame) -> DataFrame:
-    """Number of current reviews."""
-    return current.agg(F.count(F.lit(1)).alias("count"))
+# Every stored key keeps one current review with its own product and reviewer,
+# so these three counts need no look at the versions: the log itself will do.
+
+
+def total_reviews(reviews: DataFrame) -> DataFrame:
+    """Number of current reviews, which is the number of distinct keys."""
+    return reviews.select(*KEY).distinct().agg(F.count(F.lit(1)).alias("count"))
 
 
 TOTAL_REVIEWS_SQL = CURRENT_REVIEWS_SQL + """
 SELECT count(*)::BIGINT AS count FROM current_reviews"""
 
 
-def unique_products(current: DataFrame) -> DataFrame:
+def unique_products(reviews: DataFrame) -> DataFrame:
     """Exact number of distinct products."""
-    return current.agg(F.count_distinct("asin").alias("count"))
+    return reviews.agg(F.count_distinct("asin").alias("count"))
 
 
 UNIQUE_PRODUCTS_SQL = CURRENT_REVIEWS_SQL + """
 SELECT count(DISTINCT asin)::BIGINT AS count FROM current_reviews"""
 
 
-def unique_users(current: DataFrame) -> DataFrame:
+def unique_users(reviews: DataFrame) -> DataFrame:
     """Exact number of distinct reviewers."""
-    return current.agg(F.count_distinct("user_id").alias("count"))
+    return reviews.agg(F.count_distinct("user_id").alias("count"))
 
 
 UNIQUE_USERS_SQL = CURRENT_REVIEWS_SQL + """

@@ -4,10 +4,11 @@
 parsed, or parsed from raw lines by ``sources.jsonl``), assesses every record,
 and writes one load into the ``Warehouse``: accepted reviews, their first
 images and the rejects, each into its own ``load_id`` partition.  Rerunning
-a load id replaces its rows.  The assessed input is persisted once so the
-writes read the files a single time; lost cached blocks are recomputed
-from the immutable input.  The per-file counters of every load are kept in
-the ``load_file_stats`` table and summed in the log.
+a load id replaces its rows.  Parsed lines are persisted once so the
+writes parse the files a single time; lost cached blocks are recomputed
+from the immutable input.  Records that come as a table are read once per
+output instead, each time only the columns it needs.  The per-file counters
+of every load are kept in the ``load_file_stats`` table and logged.
 
 The other functions are the counters and checks a load reports: per-file
 and per-folder totals, reject summaries, reconciliation of lines read, and
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
+from reviewhouse.operators.keys import insert_if_absent
 from reviewhouse.plans.files import list_landing_files, pending_files, with_checksums
 from reviewhouse.sources.jsonl import MAX_BROADCAST_FILES, is_blank, parse_lines, read_feed_lines
 from reviewhouse.sources.warehouse import Warehouse
-from reviewhouse.sources.workspace import folder_prefix, relative_to
+from reviewhouse.sources.workspace import ensure_checkpoint_dir, folder_prefix, relative_to
 
 log = logging.getLogger(__name__)
 
@@ -68,26 +70,48 @@ def load_records(
     load_id: int,
     load_time: datetime.datetime,
     batch_size: int = BATCH_SIZE,
+    files: DataFrame | None = None,
+    first_load_wins: bool = False,
 ) -> LoadResult:
-    """Write one load of assessed records into ``warehouse`` and count it."""
+    """Write one load of assessed records into ``warehouse`` and count it.
+
+    ``files`` (a column ``source_file``) names the files of the load, so that
+    those without a single record are counted too.  With ``first_load_wins``,
+    records whose key another load has stored already are left out.
+    """
     warehouse.create_tables()
-    assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
+    if first_load_wins:
+        others = warehouse.reviews().where(F.col("load_id") != int(load_id))
+        new = insert_if_absent(R.accepted(assessed), others).unionByName(R.rejected(assessed))
+        ensure_checkpoint_dir(warehouse.spark)
+        assessed = new.checkpoint()  # the load is about to write to the table that this compares with
+    has_text = "record" in assessed.columns
+    parsed = has_text and not first_load_wins
+    if parsed:
+        assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         warehouse.write_reviews(R.review_rows(assessed, load_id, load_time), load_id)
         warehouse.write_images(R.image_rows(assessed, load_id, load_time), load_id)
-        record = F.col("record") if "record" in assessed.columns else None
+        record = F.col("record") if has_text else None
         warehouse.write_rejects(R.reject_rows(assessed, load_id, record), load_id)
-        warehouse.write_load("load_file_stats", file_stats(assessed, batch_size), load_id)
+        warehouse.write_load("load_file_stats", file_stats(assessed, batch_size, files), load_id)
     finally:
-        assessed.unpersist()
+        if parsed:
+            assessed.unpersist()
     stats = warehouse.load_rows("load_file_stats", load_id).drop("load_id")
+    for f in stats.orderBy("source_file").toLocalIterator():
+        log.info(
+            "%s: %d records stored in %d batches, %d images, %d errors",
+            f.source_file, f.total_inserted, f.batches_processed, f.images_processed, f.errors,
+        )
     # The counters hold exactly the rows written to each table: one small
     # aggregate instead of counting three tables.
     totals = stats.agg(
-        F.sum("total_inserted").alias("reviews"), F.sum("images_processed").alias("images"), F.sum("errors").alias("rejects")
+        F.sum("total_inserted").alias("reviews"), F.sum("images_processed").alias("images"), F.sum("errors").alias("rejects"),
+        F.count(F.lit(1)).alias("files"),
     ).first()
-    counts = tuple(int(v or 0) for v in totals)
-    log.info("load %d stored %d reviews and %d images, rejected %d records", load_id, *counts)
+    *counts, n_files = (int(v or 0) for v in totals)
+    log.info("load %d stored %d reviews and %d images, rejected %d records of %d files", load_id, *counts, n_files)
     return LoadResult(load_id, *counts, file_stats=stats)
 
 
@@ -229,15 +253,16 @@ def load_folder(
     load_id: int,
     load_time: datetime.datetime,
     batch_size: int = BATCH_SIZE,
+    first_load_wins: bool = False,
 ) -> LoadResult | None:
     """The ``ingest`` command: load every pending ``*.jsonl.gz`` file under ``landing``.
 
     Every file's lines are hashed, so a rewritten file is found even if its
     size and modification time are as before.  Those whose (path, checksum)
-    pair is not in the ledger are assessed and stored as load ``load_id``.  The ledger rows are written last, so a
-    failure anywhere before leaves the files pending and a rerun loads them
-    again, replacing whatever the failed attempt wrote.  Returns None when
-    nothing is pending.
+    pair is not in the ledger are assessed and stored as load ``load_id``.
+    The ledger rows are written last, so a failure anywhere before leaves the
+    files pending and a rerun loads them again, replacing whatever the failed
+    attempt wrote.  Returns None when nothing is pending.
     """
     spark = warehouse.spark
     warehouse.create_tables()
@@ -250,7 +275,8 @@ def load_folder(
         return None
     lines = read_feed_lines(spark, paths)
     relative = lines.withColumn("source_file", relative_to(F.col("source_file"), landing))
-    result = load_records(warehouse, assess_lines(relative), load_id, load_time, batch_size)
+    files = pending.select(F.col("path").alias("source_file"))
+    result = load_records(warehouse, assess_lines(relative), load_id, load_time, batch_size, files, first_load_wins)
     warehouse.write_ledger(
         pending.select(
             F.col("path").alias("name"),

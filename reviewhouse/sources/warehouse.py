@@ -154,7 +154,8 @@ class Warehouse:
         columns = [c for c in self.spark.table(self.table(name)).columns if c != "load_id"]
         data = rows.select(*columns)
         if sort_key:
-            data = data.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
+            position = [*sort_key, "source_file", "line_seq"]  # spreads the copies of one review over tasks
+            data = data.repartitionByRange(*position).sortWithinPartitions(*position)
         view = f"_load_{name}_{int(load_id)}"
         data.createOrReplaceTempView(view)
         try:

@@ -139,3 +139,19 @@ def test_snapshot_is_not_used_after_a_covered_load_is_written_again(spark, scrat
     assert {r.user_id for r in wh.current_reviews().collect()} == {r.user_id for r in wh.reviews().collect()} == {"U2", "U3"}
     wh.compact("reviews")
     assert wh.current_reviews().count() == 2
+
+
+def test_first_load_wins_and_every_file_is_counted(spark, scratch_dir, caplog):
+    landing = os.path.join(scratch_dir, "landing")
+    _write(os.path.join(landing, "a.jsonl.gz"), [LINE.format(u="U1", t="one", r=5, ts=1600000000000)])
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), database="folder_load_first")
+    IG.load_folder(wh, landing, 1, T0)
+    _write(os.path.join(landing, "b.jsonl.gz"),
+           [LINE.format(u="U1", t="newer", r=3, ts=1700000000000), LINE.format(u="U2", t="two", r=4, ts=1600000000000), "{broken"])
+    _write(os.path.join(landing, "blank.jsonl.gz"), ["", " "])
+    with caplog.at_level("INFO", logger="reviewhouse.plans.ingest"):
+        result = IG.load_folder(wh, landing, 2, T0, first_load_wins=True)
+    assert (result.reviews_written, result.rejects_written) == (1, 1)
+    assert {(r.user_id, r.text) for r in wh.current_reviews().collect()} == {("U1", "one"), ("U2", "two")}
+    assert "blank.jsonl.gz: 0 records stored in 0 batches, 0 images, 0 errors" in caplog.text
+    assert "stored 1 reviews and 0 images, rejected 1 records of 2 files" in caplog.text

@@ -38,3 +38,11 @@ def test_distinct_estimates_skip_deduplication(spark, sf001):
 def test_key_check_filters_stored_rows_before_shuffle(spark, sf001):
     plan = _plan(jobs.existing_keys(spark, sf001))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    for job in (jobs.existing_keys, jobs.insert_if_absent):
+        assert job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().count("broadcast") == 1  # fingerprints, not keys
+
+
+def test_counts_and_heavy_hitters_read_the_log_without_windows_or_python(spark, sf001):
+    for job in (jobs.total_reviews, jobs.unique_products, jobs.unique_users):
+        assert "Window" not in _plan(job(spark, sf001)), job.__name__
+    assert "Python" not in _plan(jobs.approx_top_products(spark, sf001)) and "MapInPandas" not in _plan(jobs.approx_top_products(spark, sf001))

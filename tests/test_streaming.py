@@ -16,7 +16,7 @@ from reviewhouse.sources.tables import read_table
 from reviewhouse.sources.warehouse import Warehouse
 from reviewhouse.streaming import aggregates as AG
 from reviewhouse.streaming import load as LD
-from reviewhouse.streaming.upsert import current_view
+from reviewhouse.streaming.upsert import write_current
 
 BUSINESS = ["user_id", "parent_asin", "asin", "title", "text", "rating", "helpful_vote", "verified_purchase",
             "timestamp", "source_file", "line_seq"]
@@ -82,9 +82,11 @@ def test_stream_upsert_equals_batch_upsert(spark, sf001, scratch_dir):
     root, ckpt = os.path.join(scratch_dir, "wh"), os.path.join(scratch_dir, "ckpt")
     LD.start_load(LD.record_stream(spark, os.path.join(landing, "*"), 1), root, ckpt, "stream_c", 100).awaitTermination()
     stored = read_table(spark, sf001, "stored_reviews")
-    streamed = current_view(stored, Warehouse(spark, root, "stream_c").reviews())
-    batch = U.upsert_reviews(stored, IG.assess_records(records))
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    stored_images = read_table(spark, sf001, "stored_images")
+    reviews, images = write_current(stored, stored_images, Warehouse(spark, root, "stream_c"), os.path.join(scratch_dir, "current"))
+    assessed = IG.assess_records(records)
+    for streamed, batch in ((reviews, U.upsert_reviews(stored, assessed)), (images, U.upsert_images(stored_images, assessed))):
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
 @pytest.mark.parametrize("build,key", [(AG.rating_counts, "rating"), (AG.reject_counts, "reject_reason")])
