@@ -2,8 +2,9 @@
 
 ``assess`` measures every document and finds each host's boilerplate: lines
 (compared without case, spacing and digits) that stand in a large share of the
-host's documents.  Copies of one text count as one document there, so a text
-that was copied often is not taken for boilerplate.  A document that consists
+host's documents.  Texts whose words are all equal in that comparison count as
+one document there, so a text that was copied often is not taken for
+boilerplate; all other texts count each by itself.  A document that consists
 almost only of boilerplate is depleted and not kept.  ``clean`` applies the
 verdicts: it drops rejected documents and takes boilerplate lines out of the
 others.
@@ -41,7 +42,7 @@ NORMAL = T.LOWER.copy()
 NORMAL[48:58] = 48
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-SUMMARY = f"doc_id long, text_key long, host string, {MEASURES}, signature long, lines array<long>, line_words array<long>"
+SUMMARY = f"doc_id long, text_key long, host string, {MEASURES}, normal_text long, lines array<long>, line_words array<long>"
 
 
 def find_lines(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,19 +87,16 @@ def _measure(block: pa.RecordBatch) -> list[pa.Array]:
     per_line = np.bincount(of_line, minlength=len(n))
     duplicates = per_line - np.bincount(of_line[earliest], minlength=len(n))
 
-    signature = np.zeros(len(n), dtype=np.uint64)
-    pairs = T.window_hashes(np.append(hashes, np.uint64(0)), 2)
-    if len(pairs):
-        signature[n > 0] = np.minimum.reduceat(pairs, words.first[:-1][n > 0])
+    normal_text = T.span_hashes(T.prefix_sums(hashes), words.first[:-1], words.first[1:])
 
     ends = pa.array(np.append(0, np.cumsum(per_line)), pa.int32())
     lists = [pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64))) for x in (normal, line_words)]
-    return [pa.array(x) for x in (n, chars, symbols, duplicates, repeats, signature.view(np.int64))] + lists
+    return [pa.array(x) for x in (n, chars, symbols, duplicates, repeats, normal_text.view(np.int64))] + lists
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in T.blocks(batches):
-        names = ["doc_id", "text_key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "signature", "lines", "line_words"]
+        names = ["doc_id", "text_key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "normal_text", "lines", "line_words"]
         yield pa.RecordBatch.from_arrays([block.column(c) for c in names[:3]] + _measure(block), names)
 
 
@@ -107,8 +105,8 @@ def assess(docs: DataFrame, host: str = "source", line_share: float = LINE_SHARE
     rows = documents(docs, F.col(host).cast("string").alias("host")).mapInArrow(_summaries, SUMMARY)
     summary = stored(rows.withColumn("host", F.coalesce("host", F.lit(""))).withColumn("row_id", F.monotonically_increasing_id()))
 
-    hosts = summary.groupBy("host").agg(F.count("*").alias("host_documents"))
-    lines = summary.select("host", "signature", F.explode(F.array_distinct("lines")).alias("line")).distinct()
+    hosts = summary.select("host", "normal_text").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    lines = summary.select("host", "normal_text", F.explode(F.array_distinct("lines")).alias("line")).distinct()
     spread = lines.groupBy("host", "line").agg(F.count("*").alias("line_documents")).where(F.col("line_documents") > line_documents)
     boilerplate = spread.join(hosts, "host").where(F.col("line_documents") > line_share * F.col("host_documents")).select("host", "line")
 

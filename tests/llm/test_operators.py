@@ -150,6 +150,15 @@ def test_quality_rules(spark, docs, none):
     assert quality.clean(none).count() == 0
 
 
+def test_texts_that_are_mostly_boilerplate_count_each_by_itself(spark):
+    shared = "\n".join(prose(15, i) for i in range(1800, 1806))
+    depleted = [(i, f"{shared}\n{prose(10, i)}", "a", "", "", "") for i in range(60)]
+    copies = [(i, prose(60, 700), "a", "", "", "") for i in range(100, 160)]
+    others = [(i, prose(60, i), "a", "", "", "") for i in range(200, 240)]
+    kept = quality.clean(spark.createDataFrame(depleted + copies + others, SCHEMA))
+    assert {r.doc_id for r in kept.collect()} == {*range(100, 160), *range(200, 240)}
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(), packing.Limits(64, 3, 40)])
 def test_packing_keeps_every_token_once_within_limits(docs, none, texts, limits):
     from tokenizers import Tokenizer
