@@ -150,16 +150,17 @@ def decode(group: str, weights: np.ndarray) -> list[Span]:
 
 
 def number_groups(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of digits and what may stand between them; all matches of the number patterns lie within one."""
+    """Runs of digits and what may stand between them, none across documents; all matches of the number patterns lie within one."""
     start, end = T.runs(NUMBER_CHARS[data], at)
     digits = T.sums(DIGITS[data])
     some = digits[end] - digits[start] >= 4
     return start[some], end[some]
 
 
-def whole_words(data: np.ndarray, start: int, end: int) -> tuple[int, int]:
-    """A group without the words at its ends that go on in other characters."""
-    edge = lambda i: i < 0 or i >= len(data) or T.SPACES[data[i]] or data[i] in b",;:!?\"'"
+def whole_words(data: np.ndarray, at: np.ndarray, start: int, end: int) -> tuple[int, int]:
+    """A group without the words at its ends that go on in other characters of its document."""
+    doc = int(np.searchsorted(at, start, side="right"))
+    edge = lambda i: i < at[doc - 1] or i >= at[doc] or T.SPACES[data[i]] or data[i] in b",;:!?\"'"
     text = data[start:end].tobytes()
     if not edge(start - 1) and text[:1] != b" ":
         start += text.find(b" ") if b" " in text else len(text)
@@ -173,7 +174,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, at = T.text_bytes(block.column("text"))
         found = set()
         for a, b in zip(*number_groups(data, at)):
-            a, b = whole_words(data, a, b)
+            a, b = whole_words(data, at, a, b)
             value = data[a:b].tobytes().decode().strip()
             if value and len(value) <= LONGEST_EXAMPLE:
                 spans = plain_numbers(value)
@@ -208,7 +209,7 @@ def finder(weights: np.ndarray) -> Finder:
             keep(base, [Span("email", *m.span()) for m in EMAIL.finditer(data[a:b].tobytes().decode())], a)
         for a, b in zip(*number_groups(data, at)):
             keep(base, plain_numbers(data[a:b].tobytes().decode()), a)
-            a, b = whole_words(data, a, b)
+            a, b = whole_words(data, at, a, b)
             if learned and b > a:
                 keep(more, decode(data[a:b].tobytes().decode(), weights), a)
         for plain, other in zip(base, more):

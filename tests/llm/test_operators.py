@@ -119,6 +119,15 @@ def test_secrets_and_personal_data(docs, none):
     assert secrets.find_secrets(none).count() == personal.mask(none).count() == 0
 
 
+def test_personal_data_at_the_ends_of_a_text_does_not_depend_on_its_neighbours():
+    alone = ["+1 (569) 555-6633", "4795326016703902", "62.86.10.4", "2019 12"] * 3  # made up for the test
+    find = personal.finder(personal.learn_weights(alone))
+    numbers = "+1 (569) 555-6633 4795326016703902"  # made up for the test
+    for before, after in (("", ""), ("ends in a letter", "starts with one"), ("ends in a stop.", "7 of them")):
+        _, (_, spans), _ = find(pa.array([before, numbers, after]))
+        assert [(s.kind, s.start, s.end) for s in spans] == [("phone", 0, 17), ("card", 18, 34)]
+
+
 def test_learned_formats_tell_held_out_credentials_from_words():
     own = random.Random(2)
     keys = [("AKIA" + "".join(own.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))).encode() for _ in range(600)]  # made up
