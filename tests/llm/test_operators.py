@@ -80,10 +80,38 @@ def test_near_duplicates(docs, none, texts):
     assert collections.Counter((r.doc_id, r.n_shingles) for r in rows) == collections.Counter((i, len(runs(t))) for i, t in texts)
     kept = minhash.deduplicate(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 16]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 16, 16]
     assert minhash.deduplicate(none).count() == 0
 
 
+def test_all_links_in_a_family_of_less_similar_texts_are_found(spark):
+    own, base, family = random.Random(3), prose(150, 1).split(), []
+    for i in range(300):
+        words = list(base)
+        for k in range(2):
+            for place in own.sample(range(5, 145), 2):
+                words[place] = f"w{i}x{k}x{place}"
+            family.append(" ".join(words))
+    runs = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, family)]
+    component = list(range(len(family)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            common = len(a & b)
+            if component[i] != component[j] and 100 * common >= 85 * (len(a) + len(b) - common):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    rows = minhash.near_duplicates(spark.createDataFrame([(i, t, "", "", "", "") for i, t in enumerate(family)], SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(component))
+    assert len(set(component)) > 100
+
+
+def test_documents_are_linked_by_text_and_not_by_id(spark):
+    a, b, c = prose(60, 1), prose(60, 2), prose(60, 3)
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, c + " more"), (3, a), (3, a)]
+    kept = minhash.deduplicate(spark.createDataFrame([(i, t, "", "", "", "") for i, t in rows], SCHEMA)).collect()
+    assert sorted(r.text[:50] for r in kept) == sorted(t[:50] for t in (a, b, c))
+
+
 def test_repeated_passages(docs, none, texts):
     first: dict[bytes, float] = {}
     order = lambda i: float("inf") if i is None else i
