@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from reviewhouse.llm import bpe, licenses, markov, minhash, packing, personal, quality, repeats, secrets, vectors
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +113,14 @@ def test_documents_are_linked_by_text_and_not_by_id(spark):
     assert sorted(r.text[:50] for r in kept) == sorted(t[:50] for t in (a, b, c))
 
 
+def test_pipeline_reduces_documents_that_share_80_percent(spark):
+    words = prose(104, 1).split()
+    changed = [f"other{i}" if i in (30, 70) else w for i, w in enumerate(words)]  # 90 of 110 runs in common
+    rows = spark.createDataFrame([(i, " ".join(w), "", "", "", "") for i, w in enumerate((words, changed))], SCHEMA)
+    assert minhash.deduplicate(rows).count() == 2
+    assert corpus_pipeline.near_duplicates(spark, rows, "").count() == 1
+
+
 def test_repeated_passages(docs, none, texts):
     first: dict[bytes, float] = {}
     order = lambda i: float("inf") if i is None else i
