@@ -21,8 +21,13 @@ from reviewhouse.plans import files as FL
 from reviewhouse.plans import ingest as IG
 from reviewhouse.plans import records as RC
 from reviewhouse.plans import report as RP
+from reviewhouse.plans import senders as SD
 from reviewhouse.plans import sketches as S
+from reviewhouse.plans import texts as TX
+from reviewhouse.plans import trends as TR
 from reviewhouse.plans import upsert as U
+from reviewhouse.plans import withdraw as W
+from reviewhouse.schemas import REVIEW_BUSINESS
 from reviewhouse.sources.jsonl import parse_lines
 from reviewhouse.sources.tables import read_table
 from reviewhouse.sources.warehouse import Warehouse
@@ -345,6 +350,55 @@ def append_reviews(
     return spark.createDataFrame([(result.load_id, result.reviews_written)], "load_id bigint, rows_written bigint")
 
 
+def load_first_wins(
+    spark: SparkSession,
+    folder: str,
+    warehouse_root: str | None = None,
+    load_time: datetime.datetime | None = None,
+) -> DataFrame:
+    """Load only delivered reviews with new keys, each once; return the rows inserted."""
+    wh = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse"), database=_db_name())
+    load_id = wh.reserve_load_id("delivered records", least=_next_load_id(spark, folder))
+    stored = tuple(read_table(spark, folder, name) for name in ("stored_reviews", "stored_images"))
+    assessed = IG.assess_records(_records(spark, folder))
+    IG.load_records(wh, assessed, load_id, load_time or _now(), first_load_wins=True, stored=stored)
+    return wh.load_rows("reviews", load_id).select(*REVIEW_BUSINESS, "source_file", "line_seq")
+
+
+def withdraw_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """What becomes of each current review of a file (by default the last by name) once the file is taken out."""
+    stored = read_table(spark, folder, "stored_reviews")
+    return W.withdrawn_reviews(stored, source_file or W.greatest_file(stored))
+
+
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of the review trend that the delivered batch changes, before and after."""
+    stored = read_table(spark, folder, "stored_reviews")
+    published = TR.month_totals(latest_reviews(stored))
+    return TR.restated_months(published, stored, IG.assess_records(_records(spark, folder)))
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per starting month of reviewers: how many are active again in each later month."""
+    return TR.reviewer_retention(current_reviews(spark, folder))
+
+
+def word_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word: the current reviews that use it and their mean rating."""
+    return TX.word_ratings(current_reviews(spark, folder))
+
+
+def copied_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review texts that several reviewers posted."""
+    return TX.copied_reviews(read_table(spark, folder, "stored_reviews"))
+
+
+def source_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivering source: records, rejects and late arrivals over parsed records and raw lines."""
+    parts = [IG.assess_records(_records(spark, folder)), IG.assess_lines(_lines(spark, folder))]
+    return SD.source_quality(parts, *(read_table(spark, folder, name) for name in ("feed_files", "file_sources")))
+
+
 def _db_name() -> str:
     """A database name of its own for each warehouse a job creates."""
     return "reviews_" + uuid.uuid4().hex[:16]

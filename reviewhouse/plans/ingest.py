@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
+from reviewhouse.operators.dedup import latest_per_key
 from reviewhouse.operators.keys import insert_if_absent
 from reviewhouse.plans.files import list_landing_files, pending_files, with_checksums
+from reviewhouse.schemas import KEY
 from reviewhouse.sources.jsonl import MAX_BROADCAST_FILES, is_blank, parse_lines, read_feed_lines
 from reviewhouse.sources.warehouse import Warehouse
 from reviewhouse.sources.workspace import ensure_checkpoint_dir, folder_prefix, relative_to
@@ -72,31 +74,38 @@ def load_records(
     batch_size: int = BATCH_SIZE,
     files: DataFrame | None = None,
     first_load_wins: bool = False,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> LoadResult:
     """Write one load of assessed records into ``warehouse`` and count it.
 
     ``files`` (a column ``source_file``) names the files of the load, so that
     those without a single record are counted too.  With ``first_load_wins``,
-    records whose key another load has stored already are left out.
+    only reviews with new keys are stored, each once (see ``first_of_new_keys``),
+    and images only for keys without one; what counts as known is what other
+    loads have stored, or ``stored`` (reviews and images) if given.
     """
     warehouse.create_tables()
-    if first_load_wins:
-        others = warehouse.reviews().where(F.col("load_id") != int(load_id))
-        new = insert_if_absent(R.accepted(assessed), others).unionByName(R.rejected(assessed))
-        ensure_checkpoint_dir(warehouse.spark)
-        assessed = new.checkpoint()  # the load is about to write to the table that this compares with
     has_text = "record" in assessed.columns
-    parsed = has_text and not first_load_wins
-    if parsed:
+    if has_text:
         assessed = assessed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        warehouse.write_reviews(R.review_rows(assessed, load_id, load_time), load_id)
-        warehouse.write_images(R.image_rows(assessed, load_id, load_time), load_id)
+        reviews, images = R.accepted(assessed), R.accepted(assessed).where(F.col("has_image"))
+        if first_load_wins:
+            ensure_checkpoint_dir(warehouse.spark)
+            known = stored or tuple(t.where(F.col("load_id") != int(load_id)) for t in (warehouse.reviews(), warehouse.images()))
+            # Checkpoints, as the load is about to write to the tables that these are compared with.
+            reviews = first_of_new_keys(reviews, known[0]).checkpoint()
+            images = first_of_new_keys(images, known[1]).checkpoint()
+        warehouse.write_reviews(R.review_rows(reviews, load_id, load_time), load_id)
+        warehouse.write_images(R.image_rows(images, load_id, load_time), load_id)
         record = F.col("record") if has_text else None
         warehouse.write_rejects(R.reject_rows(assessed, load_id, record), load_id)
-        warehouse.write_load("load_file_stats", file_stats(assessed, batch_size, files), load_id)
+        counters = file_stats(assessed, batch_size, files)
+        if first_load_wins:
+            counters = _count_inserted(counters, reviews, images, batch_size)
+        warehouse.write_load("load_file_stats", counters, load_id)
     finally:
-        if parsed:
+        if has_text:
             assessed.unpersist()
     stats = warehouse.load_rows("load_file_stats", load_id).drop("load_id")
     for f in stats.orderBy("source_file").toLocalIterator():
@@ -115,6 +124,26 @@ def load_records(
     return LoadResult(load_id, *counts, file_stats=stats)
 
 
+def first_of_new_keys(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of each key that ``stored`` lacks, the accepted record that arrived first: least file name, then line.
+
+    Later versions of a new key are left out even if they are newer.  The window
+    keeps one record per key within each task before it shuffles.
+    """
+    return latest_per_key(insert_if_absent(accepted, stored), KEY, [F.col("source_file").asc(), F.col("line_no").asc()])
+
+
+def _count_inserted(counters: DataFrame, reviews: DataFrame, images: DataFrame, batch_size: int) -> DataFrame:
+    """File counters whose inserted records and images are those that a first-load-wins load stores."""
+    inserted = reviews.groupBy("source_file").agg(F.count("*").alias("_reviews"))
+    pictured = images.groupBy("source_file").agg(F.count("*").alias("_images"))
+    joined = counters.join(inserted, "source_file", "left").join(pictured, "source_file", "left")
+    n_reviews, n_images = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("_reviews", "_images"))
+    return joined.withColumns({
+        "total_inserted": n_reviews, "batches_processed": _ceil_div(n_reviews, batch_size), "images_processed": n_images,
+    }).select(*counters.columns)
+
+
 def line_outcomes(assessed: DataFrame) -> DataFrame:
     """Per assessed line: ``accepted`` or ``rejected`` and the reason."""
     return assessed.select(
@@ -250,7 +279,7 @@ def late_reviews(assessed: DataFrame, files: DataFrame, min_lag_days: int = 30)
 def load_folder(
     warehouse: Warehouse,
     landing: str,
-    load_id: int,
+    load_id: int | None,
     load_time: datetime.datetime,
     batch_size: int = BATCH_SIZE,
     first_load_wins: bool = False,
@@ -259,13 +288,16 @@ def load_folder(
 
     Every file's lines are hashed, so a rewritten file is found even if its
     size and modification time are as before.  Those whose (path, checksum)
-    pair is not in the ledger are assessed and stored as load ``load_id``.
-    The ledger rows are written last, so a failure anywhere before leaves the
+    pair is not in the ledger are assessed and stored under a load id that is
+    reserved for this load.  A given ``load_id`` repeats an earlier load of the
+    same folder; if it belongs to any other load, that load stays as it is and
+    this one gets a new id (see the result).  The ledger rows are written last, so a failure anywhere before leaves the
     files pending and a rerun loads them again, replacing whatever the failed
     attempt wrote.  Returns None when nothing is pending.
     """
     spark = warehouse.spark
-    warehouse.create_tables()
+    warehouse.refresh()
+    ensure_checkpoint_dir(spark)
     listing = list_landing_files(spark, landing).checkpoint(eager=True)
     hashed = with_checksums(spark, landing, listing)
     pending = pending_files(hashed, warehouse.ledger()).checkpoint(eager=True)
@@ -273,18 +305,16 @@ def load_folder(
     paths = [base + r.path for r in pending.select("path").toLocalIterator()]
     if not paths:
         return None
+    load_id = warehouse.reserve_load_id(f"folder {base}", load_id)
     lines = read_feed_lines(spark, paths)
     relative = lines.withColumn("source_file", relative_to(F.col("source_file"), landing))
     files = pending.select(F.col("path").alias("source_file"))
     result = load_records(warehouse, assess_lines(relative), load_id, load_time, batch_size, files, first_load_wins)
-    warehouse.write_ledger(
-        pending.select(
-            F.col("path").alias("name"),
-            "checksum",
-            fc.timestamp_ntz_literal(load_time).alias("recorded_at"),
-            "size_bytes",
-            "modified_at",
-        ),
-        load_id,
-    )
+    warehouse.write_ledger(ledger_rows(pending, load_time), load_id)
     return result
+
+
+def ledger_rows(files: DataFrame, load_time: datetime.datetime) -> DataFrame:
+    """Ledger entries of loaded files (``path, checksum, size_bytes, modified_at``)."""
+    recorded_at = fc.timestamp_ntz_literal(load_time).alias("recorded_at")
+    return files.select(F.col("path").alias("name"), "checksum", recorded_at, "size_bytes", "modified_at")

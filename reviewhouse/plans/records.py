@@ -184,6 +184,14 @@ SELECT source_file, line_no, asin, user_id, parent_asin FROM ({ACCEPTED_SQL}) r
 WHERE NOT EXISTS (SELECT 1 FROM stored_reviews s
                   WHERE s.asin = r.asin AND s.user_id = r.user_id AND s.parent_asin = r.parent_asin)"""
 
+# One row per new key: the rows that ``ingest.first_of_new_keys`` lets in.
+FIRST_WINS_SQL = f"""
+SELECT asin, user_id, parent_asin, title, text, rating, helpful_vote, verified_purchase, timestamp, source_file, line_seq
+FROM ({ingest_rows_sql(0, "1970-01-01 00:00:00")}) n
+WHERE NOT EXISTS (SELECT 1 FROM stored_reviews s
+                  WHERE s.asin = n.asin AND s.user_id = n.user_id AND s.parent_asin = n.parent_asin)
+QUALIFY row_number() OVER (PARTITION BY asin, user_id, parent_asin ORDER BY source_file, line_seq) = 1"""
+
 
 def approx_existing_keys(records: DataFrame, stored: DataFrame) -> DataFrame:
     return K.maybe_stored(R.incoming_keys(records), stored)

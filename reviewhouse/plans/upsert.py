@@ -27,7 +27,7 @@ from reviewhouse.plans.analytics import CURRENT_REVIEWS_SQL
 from reviewhouse.plans.records import ACCEPTED_SQL, HAS_IMAGE_SQL, REVIEW_TIME_SQL, ingest_rows_sql
 from reviewhouse.schemas import ARRIVAL, IMAGE_FIELDS, KEY, REVIEW_BUSINESS, REVIEW_COLUMNS
 
-_NEW_LOAD_TIME = datetime.datetime(1970, 1, 1)
+NEW_LOAD_TIME = datetime.datetime(1970, 1, 1)
 
 
 def _with_side(stored: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
@@ -62,12 +62,12 @@ def resolve_images(stored_images: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def upsert_reviews(stored: DataFrame, assessed: DataFrame) -> DataFrame:
     """Stored reviews folded with the accepted records of a assessed batch."""
-    return resolve_reviews(stored, R.review_rows(assessed, 0, _NEW_LOAD_TIME))
+    return resolve_reviews(stored, R.review_rows(assessed, 0, NEW_LOAD_TIME))
 
 
 def upsert_images(stored_images: DataFrame, assessed: DataFrame) -> DataFrame:
     """Stored image rows folded with the first images of a assessed batch."""
-    return resolve_images(stored_images, R.image_rows(assessed, 0, _NEW_LOAD_TIME))
+    return resolve_images(stored_images, R.image_rows(assessed, 0, NEW_LOAD_TIME))
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ TABLE_NAMES = [
     "feed_lines",
     "feed_files",
     "file_ledger",
+    "file_sources",
     "stored_reviews",
     "stored_images",
 ]

@@ -2,7 +2,7 @@
 
 Each function turns a stream of positioned raw records into a streaming
 aggregate; ``run_complete`` keeps it up to date in a folder.  The groups are
-small and bounded (ratings, calendar months, reject reasons), so the state
+few (ratings, calendar months, reject reasons, landing folders), so the state
 store holds one row per group and ``complete`` output rewrites a few rows
 per micro-batch.  No watermark is set: a review arriving years late still
 counts in its own month, and no group is ever closed.
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewhouse.functions import cleaning as fc
 from reviewhouse.operators import records as R
+from reviewhouse.plans.senders import is_late, with_file_time
 
 
 def rating_counts(records: DataFrame) -> DataFrame:
@@ -48,6 +49,20 @@ def reject_counts(records: DataFrame) -> DataFrame:
     return R.rejected(R.assess(records)).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("records"))
 
 
+def late_share(records: DataFrame, files: DataFrame, min_lag_days: int = 30) -> DataFrame:
+    """Per folder: accepted records, and how many are older than their file by more than ``min_lag_days``.
+
+    ``files`` is a static listing (``path, modified_at``), joined with each micro-batch.  Records of files
+    that it lacks are never late.  A subfolder counts only for itself.
+    """
+    timed = with_file_time(R.accepted(R.assess(records)), files)
+    folder = F.regexp_extract("source_file", "(?s)^(.*)/", 1)
+    counts = timed.groupBy(folder.alias("folder")).agg(
+        F.count("*").alias("accepted"), F.count_if(is_late(min_lag_days)).alias("late")
+    )
+    return counts.withColumn("late_share", F.col("late") / F.col("accepted"))
+
+
 class _WriteSnapshot:
     """Write each complete result into one of two slots, alternating.
 

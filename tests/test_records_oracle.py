@@ -9,7 +9,10 @@ import pytest
 from reviewhouse import jobs
 from reviewhouse.plans import files as FL
 from reviewhouse.plans import records as RC
+from reviewhouse.plans import texts as TX
+from reviewhouse.plans import trends as TR
 from reviewhouse.plans import upsert as U
+from reviewhouse.plans import withdraw as W
 from reviewhouse.sources.tables import read_table
 from tests.helpers import assert_matches_sql
 
@@ -24,6 +27,12 @@ CASES = [
     (jobs.quarantine_bad_records, RC.QUARANTINE_BAD_RECORDS_SQL),
     (jobs.existing_keys, RC.EXISTING_KEYS_SQL),
     (jobs.insert_if_absent, RC.INSERT_IF_ABSENT_SQL),
+    (jobs.load_first_wins, RC.FIRST_WINS_SQL),
+    (jobs.withdraw_file, W.WITHDRAWN_REVIEWS_SQL),
+    (jobs.restated_months, TR.RESTATED_MONTHS_SQL),
+    (jobs.reviewer_retention, TR.REVIEWER_RETENTION_SQL),
+    (jobs.word_ratings, TX.WORD_RATINGS_SQL),
+    (jobs.copied_reviews, TX.COPIED_REVIEWS_SQL),
     (jobs.late_reviews, RC.LATE_REVIEWS_SQL),
     (jobs.snapshot_changes, U.SNAPSHOT_CHANGES_SQL),
     (jobs.upsert_snapshot, U.UPSERT_SNAPSHOT_SQL),
