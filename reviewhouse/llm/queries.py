@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm import bpe, licenses, markov, minhash, packing, personal, quality, repeats, secrets, vectors
+from reviewhouse.llm import (
+    bpe, language, licenses, manifest, markov, minhash, packing, personal, phrases, quality, repeats, secrets, vectors,
+)
 from reviewhouse.sources.tables import read_table
 
 
@@ -65,3 +67,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash, root and proof of every document, and whether tampered documents are found out."""
+    return manifest.audit(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from part of them."""
+    return language.identify(read_table(spark, folder, "documents"))
