@@ -31,9 +31,10 @@ from reviewhouse.llm.spans import Finder, Span, bounded_sample, find
 KINDS = ("email", "ip", "card", "phone")
 ORDER = {k: i for i, k in enumerate(KINDS)}
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# A match never begins inside a run of digits: what fails at the run's start fails all along it.
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
 NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -57,11 +58,24 @@ def luhn(digits: str) -> bool:
 def valid(kind: str, value: str) -> bool:
     """Whether a match of a number pattern passes its check."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
+        parts = [part.lstrip("0") for part in value.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = re.sub("[^0-9]", "", value)
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
 
+def plain_emails(run: str) -> list[Span]:
+    """Addresses in a run of their characters, each ``@`` looked at once: what stands before it is the name."""
+    out, start, sign = [], 0, run.find("@")
+    while sign >= 0:
+        after = sign + 1
+        if start < sign and (domain := DOMAIN.match(run, after)):
+            out.append(Span("email", start, domain.end()))
+            after = domain.end()
+        start, sign = after, run.find("@", after)
+    return out
+
+
 def plain_numbers(text: str) -> list[Span]:
     return [Span(kind, *m.span()) for kind, pattern in NUMBERS.items() for m in pattern.finditer(text) if valid(kind, m[0])]
 
@@ -84,11 +98,14 @@ def units(group: str) -> list[tuple[int, int]]:
 def segments(group: str, words: list[tuple[int, int]]) -> list[list[tuple[int, int, Span, np.ndarray]]]:
     """By last word: each candidate's first word, label, span and features."""
     out: list[list[tuple[int, int, Span, np.ndarray]]] = []
+    digits = T.sums(np.array([sum(map(str.isdigit, group[a:b])) for a, b in words], np.int64)).tolist()
     for j in range(len(words)):
         start, end = words[j]
         out.append([(j, 0, Span("other", start, end), features(group[start:end]))])
         for i in range(max(0, j - MOST_UNITS + 1), j + 1):
             start = words[i][0]
+            if not 9 <= digits[j + 1] - digits[i] <= 19 and "." not in group[start:end]:
+                continue
             value = group[start:end].rstrip(" .-(")
             for label, kind in enumerate(LABELS):
                 if label and NUMBERS[kind].fullmatch(value) and valid(kind, value):
@@ -206,7 +223,7 @@ def finder(weights: np.ndarray) -> Finder:
         signs = T.sums(data == 0x40)
         some = signs[end] > signs[start]
         for a, b in zip(start[some], end[some]):
-            keep(base, [Span("email", *m.span()) for m in EMAIL.finditer(data[a:b].tobytes().decode())], a)
+            keep(base, plain_emails(data[a:b].tobytes().decode()), a)
         for a, b in zip(*number_groups(data, at)):
             keep(base, plain_numbers(data[a:b].tobytes().decode()), a)
             a, b = whole_words(data, at, a, b)
