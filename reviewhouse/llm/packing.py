@@ -16,6 +16,7 @@ sequence are cut.  Every row of the input is packed, repeated ones each time.
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -98,11 +99,20 @@ class Example(NamedTuple):
 
 
 class Packer:
-    """Places examples into sequences; ``out`` gets a row for each piece."""
+    """Places examples into sequences; ``out`` gets a row for each piece.
+
+    Waiting examples stand in queues by length and by whether they bear loss.  Those of one queue are
+    alike to the limits, so only queues are compared, however many examples wait.
+    """
 
     def __init__(self, limits: Limits, first_sequence: int):
         self.limits, self.sequence = limits, first_sequence
-        self.waiting: list[Example] = []
+        self.longest = limits.tokens + 1  # one queue for all that never fit as a whole
+        self.queues: dict[int, deque[Example]] = defaultdict(deque)
+        length, loss = np.divmod(np.arange(2 * self.longest + 2), 2)
+        self.sizes = np.column_stack([length, np.ones_like(length), length * loss]).astype(float)
+        self.counts = np.zeros(len(length), np.int64)
+        self.tokens = 0
         self.out: list[tuple] = []
 
     def add(self, example: Example) -> None:
@@ -111,8 +121,20 @@ class Packer:
         while most == self.limits.tokens and len(example.ids) >= most:
             example = self._place(example, most, 0)
             self.sequence += 1
+        self._wait(example)
+
+    def _wait(self, example: Example) -> None:
         if len(example.ids):
-            self.waiting.append(example)
+            queue = 2 * min(len(example.ids), self.longest) + bool(example.loss)
+            self.queues[queue].append(example)
+            self.counts[queue] += 1
+            self.tokens += len(example.ids)
+
+    def _next(self, queue: int) -> Example:
+        example = self.queues[queue].popleft()
+        self.counts[queue] -= 1
+        self.tokens -= len(example.ids)
+        return example
 
     def _place(self, example: Example, n: int, offset: int) -> Example:
         """Puts the first ``n`` ids into the current sequence and returns the rest."""
@@ -122,27 +144,25 @@ class Packer:
 
     def fill(self, last: bool = False) -> None:
         """Makes sequences while what waits can fill them, or until nothing waits."""
-        items = self.waiting
-        sizes = np.array([(len(x.ids), 1, len(x.ids) * x.loss) for x in items], dtype=float).reshape(-1, 3)
         scale = np.array(self.limits, dtype=float)
-        while (total := int(sizes[:, 0].sum())) >= self.limits.tokens or last and total:
+        while self.tokens >= self.limits.tokens or last and self.tokens:
             room = scale.copy()
-            room[0] = min(room[0], 1 << (total.bit_length() - 1)) if last else room[0]
+            room[0] = min(room[0], 1 << (self.tokens.bit_length() - 1)) if last else room[0]
             offset = 0
             while min(room[:2]) >= 1:
-                fits = (sizes <= room).all(axis=1) & (sizes[:, 0] > 0)
+                waiting = np.flatnonzero(self.counts)
+                sizes = self.sizes[waiting]
+                fits = (sizes <= room).all(axis=1)
                 whole = bool(fits.any())
-                usable = fits if whole else (sizes[:, 0] > 0) & ((sizes[:, 2] == 0) | (room[2] >= 1))
+                usable = fits if whole else (sizes[:, 2] == 0) | (room[2] >= 1)
                 if not usable.any():
                     break
-                best = int(np.argmax(np.where(usable, (sizes / scale) @ (room / scale), -1)))
-                n = int(sizes[best, 0] if whole else min(room[0], sizes[best, 0], room[2] if items[best].loss else np.inf))
-                items[best] = self._place(items[best], n, offset)
+                example = self._next(int(waiting[np.argmax(np.where(usable, (sizes / scale) @ (room / scale), -1))]))
+                n = int(min(len(example.ids), room[0], room[2] if example.loss else np.inf))
+                self._wait(self._place(example, n, offset))
                 offset += n
-                room -= (n, 1, n * items[best].loss)
-                sizes[best] -= (n, 0, n * items[best].loss)
+                room -= (n, 1, n * bool(example.loss))
             self.sequence += 1
-        self.waiting = [x for x in items if len(x.ids)]
 
 
 def pack(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits(), bears_loss: Column | None = None, with_ids: bool = True) -> DataFrame:
