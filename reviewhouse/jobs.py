@@ -19,6 +19,7 @@ from reviewhouse.plans import analytics as A
 from reviewhouse.plans import charts as C
 from reviewhouse.plans import files as FL
 from reviewhouse.plans import ingest as IG
+from reviewhouse.plans import recommend as RE
 from reviewhouse.plans import records as RC
 from reviewhouse.plans import report as RP
 from reviewhouse.plans import senders as SD
@@ -393,6 +394,12 @@ def copied_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return TX.copied_reviews(read_table(spark, folder, "stored_reviews"))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each reviewer that they haven't reviewed yet, by expected rating."""
+    current = current_reviews(spark, folder).select("user_id", "asin", "rating")
+    return RE.recommend(RE.learn(current), current)
+
+
 def source_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivering source: records, rejects and late arrivals over parsed records and raw lines."""
     parts = [IG.assess_records(_records(spark, folder)), IG.assess_lines(_lines(spark, folder))]
