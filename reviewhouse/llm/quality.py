@@ -144,5 +144,6 @@ def clean(docs: DataFrame, **limits) -> DataFrame:
     changes = stored(assess(docs, **limits).where(~F.col("kept") | F.col("removed_lines").isNotNull()).dropDuplicates(["doc_id", "text_key"]))
     rows = same_document(as_rows(docs), if_small(changes.select("doc_id", "text_key", "kept", "removed_lines")), "left")
     gone = F.col("removed_lines")
-    text = F.when(gone.isNull(), F.col("row.text")).otherwise(without_lines("row.text", gone))
+    # Only texts that lose lines are sent to Python; the function itself would be run on every row.
+    text = F.when(gone.isNull(), F.col("row.text")).otherwise(without_lines(F.when(gone.isNotNull(), F.col("row.text")), gone))
     return rows.where(F.coalesce("kept", F.lit(True))).select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
