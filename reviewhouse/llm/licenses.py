@@ -9,7 +9,8 @@ words are never aligned; in the others the stretches come from where the
 template's own words would put its start.
 
 A null or empty text has no licence; every row gives one row.  Of overlapping
-finds the one with more words in common counts, then the more complete one.
+finds the one with more words in common counts, then the more complete one,
+then the shorter one, so a notice that follows on itself is found each time.
 """
 
 from __future__ import annotations
@@ -94,15 +95,39 @@ def find(words: np.ndarray, template: Template, min_coverage: float) -> Iterator
     """Where a document's words (numbers, -1 for words in no template) cover the template."""
     size = len(template.words)
     own = np.flatnonzero(np.isin(words, list(template.once)))
-    starts = np.sort(own - np.array([template.once[w] for w in words[own].tolist()], np.int64))
+    starts = own - np.array([template.once[w] for w in words[own].tolist()], np.int64)
+    order = np.argsort(starts, kind="stable")
     slack = 3 + size // 5
-    for group in np.split(starts, np.flatnonzero(np.diff(starts) > slack) + 1):
+    for group in np.split(order, np.flatnonzero(np.diff(starts[order]) > slack) + 1):
         if len(group) < 2:
             continue
-        first = max(0, int(group[0]) - slack)
-        pairs = align(words[first : int(group[-1]) + size + slack].tolist(), template.words)
-        if pairs and len(pairs) >= min_coverage * size:
-            yield Found(template.name, first + pairs[0][0], first + pairs[-1][0], len(pairs), len(pairs) / size)
+        windows = [(max(0, int(starts[group[0]]) - slack), int(starts[group[-1]]) + size + slack)]
+        for first, last in windows + copies(words, np.sort(own[group]).tolist(), template):
+            pairs = align(words[first:last].tolist(), template.words)
+            if pairs and len(pairs) >= min_coverage * size:
+                yield Found(template.name, first + pairs[0][0], first + pairs[-1][0], len(pairs), len(pairs) / size)
+
+
+def copies(words: np.ndarray, own: list[int], template: Template) -> list[tuple[int, int]]:
+    """Where a notice stands each time, without its neighbours: a new copy begins with a word that the last one has had.
+
+    ``own`` has the positions of words that occur once in the template.
+    """
+    parts: list[list[int]] = [[]]
+    seen: set[int] = set()
+    for place, word in zip(own, words[own].tolist()):
+        if word in seen:
+            parts.append([])
+            seen.clear()
+        seen.add(word)
+        parts[-1].append(place)
+    ends = [0] + [p[-1] + 1 for p in parts]
+    nexts = [p[0] for p in parts[1:]] + [len(words)]
+    out = []
+    for part, before, after in zip(parts, ends, nexts):
+        first, last = (template.once[int(words[p])] for p in (part[0], part[-1]))
+        out.append((max(before, part[0] - first), min(after, part[-1] + len(template.words) - last)))
+    return out
 
 
 @lru_cache(1)
@@ -146,7 +171,7 @@ def _scan(min_coverage: float):
             rows = []
             for i, every in enumerate(found):
                 kept: list[Found] = []
-                for f in sorted(every, key=lambda f: (-f.matched, -f.coverage, f.first)):
+                for f in sorted(every, key=lambda f: (-f.matched, -f.coverage, f.last - f.first, f.first)):
                     if all(f.last < k.first or k.last < f.first for k in kept):
                         kept.append(f)
                 kept.sort(key=lambda f: f.first)

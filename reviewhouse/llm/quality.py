@@ -103,7 +103,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def assess(docs: DataFrame, host: str = "source", line_share: float = LINE_SHARE, line_documents: int = LINE_DOCUMENTS, least_left: float = LEAST_LEFT) -> DataFrame:
     """Measures and verdict of each document, with the hashes of its boilerplate lines (``removed_lines``)."""
     rows = documents(docs, F.col(host).cast("string").alias("host")).mapInArrow(_summaries, SUMMARY)
-    summary = stored(rows.withColumn("host", F.coalesce("host", F.lit(""))).withColumn("row_id", F.monotonically_increasing_id()))
+    named = F.coalesce(F.concat(F.lit("host "), "host"), F.lit(""))  # null is a host of its own, and joins need a value
+    summary = stored(rows.withColumn("host", named).withColumn("row_id", F.monotonically_increasing_id()))
 
     hosts = summary.select("host", "normal_text").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
     lines = summary.select("host", "normal_text", F.explode(F.array_distinct("lines")).alias("line")).distinct()
