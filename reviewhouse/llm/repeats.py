@@ -42,8 +42,8 @@ TRIGGER = 16
 PLACES = LENGTH - TRIGGER + 1
 #: Bytes of text in a block, and for each group that triggers or phrases are dealt to.
 BLOCK, GROUP = 8 << 20, 4 << 20
-#: Bytes that hashes are taken of at a time.
-AT_ONCE = 1 << 20
+#: Bytes that are compressed, and that hashes are taken of, at a time.
+PIECE, AT_ONCE = 1 << 20, 1 << 18
 LAST = np.iinfo(np.int64).max
 
 #: Rows of a block: its triggers of one part, or (part null) some of its documents.
@@ -133,7 +133,7 @@ def _blocks(parts: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for some in T.blocks(batches, size=AT_ONCE):
+        for some in T.blocks(batches, size=PIECE):
             data, at = T.text_bytes(some.column("text"))
             held.append((data.copy(), np.diff(at), some.column("doc_id").to_pylist(), some.column("text_key").to_pylist()))
             size += len(data)
@@ -178,6 +178,7 @@ class Block(NamedTuple):
 
 
 def _open(rows: pa.Table, shared: list[dict], parts: int) -> Block:
+    T.release_memory()
     rows = rows.sort_by("nth")
     sizes = rows.column("sizes").to_pylist()
     at = np.append(0, np.cumsum(np.concatenate(sizes).astype(np.int64)))
@@ -219,6 +220,7 @@ def _distinct_phrases(parts: int):
 
 def _known_runs(rows: pa.Table) -> pa.Table:
     """For each phrase a bit for each run in it: whether a document smaller than the block's first one with it has the run."""
+    T.release_memory()
     docs, sizes, texts = [], [], []
     for sent in rows.column("sent").to_pylist():
         body = pa.decompress(sent[8:], int(np.frombuffer(sent, np.int64, 1)[0]), codec="zstd", asbytes=True)

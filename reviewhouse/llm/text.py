@@ -8,6 +8,7 @@ document makes a block of its own), whatever size the Arrow batches have.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -38,6 +39,22 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+@lru_cache(1)
+def _trim():
+    """The C library's function that returns freed memory, where there is one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the machine.
+
+    Spark keeps Python workers for later tasks, and what their large arrays took
+    would stay with them, beside the memory that the next stage needs.
+    """
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold at most ``size`` bytes of text, or one document."""
     for batch in batches:
@@ -50,6 +67,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             until = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, until - at)
             at = until
+        release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
