@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.dedup import last_images, latest_reviews
 from reviewhouse.plans import analytics as A
+from reviewhouse.plans import audit as AU
 from reviewhouse.plans import charts as C
 from reviewhouse.plans import files as FL
 from reviewhouse.plans import ingest as IG
@@ -586,3 +587,13 @@ def image_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def parent_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per product family and calendar month: reviews, mean rating and products."""
     return A.parent_rating_trend(current_reviews(spark, folder))
+
+
+def audit_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and load: whether the ledger and the stored rows agree."""
+    return AU.audit_store(*(read_table(spark, folder, t) for t in ("file_ledger", "stored_reviews", "stored_images")))
+
+
+def rating_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: the moment at which its ratings changed most."""
+    return TR.rating_turning_points(current_reviews(spark, folder))

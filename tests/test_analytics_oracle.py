@@ -6,7 +6,9 @@ import pytest
 
 from reviewhouse import jobs
 from reviewhouse.plans import analytics as A
+from reviewhouse.plans import audit as AU
 from reviewhouse.plans import charts as C
+from reviewhouse.plans import trends as TR
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -45,6 +47,8 @@ CASES = [
     (jobs.hist_verified_ratio, C.HIST_VERIFIED_RATIO_SQL, True),
     (jobs.top20_products, C.TOP20_PRODUCTS_SQL, True),
     (jobs.product_sample, C.PRODUCT_SAMPLE_SQL, False),
+    (jobs.audit_store, AU.AUDIT_STORE_SQL, False),
+    (jobs.rating_turning_points, TR.RATING_TURNING_POINTS_SQL, False),
     (jobs.load_summary, A.LOAD_SUMMARY_SQL, False),
     (jobs.monthly_verified_share, A.MONTHLY_VERIFIED_SHARE_SQL, False),
     (jobs.rating_revisions, A.RATING_REVISIONS_SQL, False),
