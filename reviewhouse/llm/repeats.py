@@ -311,6 +311,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 @F.arrow_udf(StringType())
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without the given bytes; a character that is cut through goes whole."""
+    T.release_memory()
     out = []
     for text, ends in zip(texts.to_pylist(), spans.to_pylist()):
         if ends:
@@ -324,5 +325,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents, in their own columns, without repeated passages; those with nothing left are empty."""
     found = stored(find_repeats(docs).where("n_removed > 0").select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"]))
     rows = same_document(as_rows(docs), if_small(found), "left")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(without_spans("row.text", "spans"))
+    gone = F.col("spans")
+    # Only texts that lose passages are sent to Python; the function itself would be run on every row.
+    text = F.when(gone.isNull(), F.col("row.text")).otherwise(without_spans(F.when(gone.isNotNull(), F.col("row.text")), gone))
     return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
