@@ -38,3 +38,10 @@ def test_every_reviewer_gets_distinct_products(spark, data_dir, scale):
     assert found.count() == found.select("user_id", "asin").distinct().count() == found.select("user_id", "rank").distinct().count()
     assert found.join(jobs.current_reviews(spark, folder), ["user_id", "asin"]).count() == 0
     assert found.select("user_id").distinct().count() > 0
+
+
+def test_only_final_suggestions_leave_a_reviewers_row(spark):
+    """Candidates are scored and cut where the reviewer is: nothing is shuffled once they are rows of their own."""
+    reviews = spark.createDataFrame([(f"U{u}", f"B{p}", 1 + (u + p) % 5) for u in range(30) for p in range(30) if (u + p) % 3], "user_id string, asin string, rating int")
+    plan = RE.recommend(RE.learn(reviews), reviews)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan.split("Generate")[0]
