@@ -8,9 +8,9 @@ are at most ``1 / LEAST_SHARE`` such words however large the corpus is; the
 rarer words share one symbol and divide its probability by their counts, with
 one share kept for words never seen.
 
-Training starts from a bounded sample and then goes over all training
-documents: each task adds up the expected counts of its blocks (Baum-Welch), and
-the model is made from the sums.  Scoring runs the scaled forward recursion
+Every round of training goes over all training documents: each task adds up the
+expected counts of its blocks (Baum-Welch), and the model is made from the sums.
+Rounds follow until the documents' likelihood settles.  Scoring runs the scaled forward recursion
 over each whole document, which gives its exact probability under the model.
 
 A null or empty text consists of the end token.  A document belongs to the
@@ -35,10 +35,8 @@ from reviewhouse.llm.rows import stored
 FOLDS, HELD_OUT = 7, 2
 STATES = 8
 LEAST_SHARE = 1 / 40_000
-#: Passes over the sample and over the whole corpus.
-SAMPLE_ROUNDS, ROUNDS = 25, 2
-#: Sample blocks, and tokens taken from each.
-SAMPLE_BLOCKS, SAMPLE_TOKENS = 8, 50_000
+#: Training has settled when a round raises the log likelihood by no more than this share of it.
+SETTLED = 0.001
 #: Tokens in a block.  Larger blocks repeat fewer words.
 BLOCK_TOKENS = 3_000_000
 #: Training reads longer documents in stretches of this many tokens, and so many tokens at a time.
@@ -98,6 +96,19 @@ class Model(NamedTuple):
     emission: np.ndarray
 
 
+class Counts(NamedTuple):
+    """Expected counts for each part of a model, and the log likelihood of what was counted."""
+
+    start: np.ndarray
+    move: np.ndarray
+    emission: np.ndarray
+    fit: float
+
+
+def added(a: Counts | None, b: Counts) -> Counts:
+    return b if a is None else Counts(*(x + y for x, y in zip(a, b)))
+
+
 def steps(first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequences by falling length, their first tokens, and how many are left at each step."""
     order = np.argsort(-sizes, kind="stable")
@@ -120,7 +131,7 @@ def forward(model: Model, symbols: np.ndarray, first: np.ndarray, sizes: np.ndar
     return out
 
 
-def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> Model:
+def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> Counts:
     """How often each state starts, follows another and emits each symbol, as far as the model can tell."""
     _, at, left = steps(first, sizes)
     states, scales, emitted = [], [], []
@@ -144,7 +155,7 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray, sizes:
     seen = np.concatenate([symbols[at[:n] + t] for t, n in enumerate(left)])
     share = np.concatenate(shares)
     emission = np.stack([np.bincount(seen, share[:, k], len(model.emission)) for k in range(share.shape[1])], axis=1)
-    return Model(shares[0].sum(axis=0), move * model.move, emission)
+    return Counts(shares[0].sum(axis=0), move * model.move, emission, float(sum(np.log(s).sum() for s in scales)))
 
 
 def stretches(sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,18 +167,18 @@ def stretches(sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(first, parts) + nth * STRETCH, np.minimum(STRETCH, np.repeat(sizes, parts) - nth * STRETCH)
 
 
-def counts_of(model: Model, symbols: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> Model:
+def counts_of(model: Model, symbols: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> Counts:
     first, size = stretches(sizes, wanted)
     order = np.argsort(-size, kind="stable")
     group = np.cumsum(size[order]) // AT_ONCE
-    total = Model(*(np.zeros_like(x) for x in model))
+    total = Counts(*(np.zeros_like(x) for x in model), 0.0)
     for own in np.split(order, np.flatnonzero(np.diff(group)) + 1):
         if len(own):
-            total = Model(*(a + b for a, b in zip(total, expected_counts(model, symbols, first[own], size[own]))))
+            total = added(total, expected_counts(model, symbols, first[own], size[own]))
     return total
 
 
-def estimated(counts: Model, shares: np.ndarray) -> Model:
+def estimated(counts: Counts, shares: np.ndarray) -> Model:
     """The model that the counts make most likely, with a little of each symbol's overall share in every state."""
     emission = counts.emission + 50 * shares[:, None]
     return Model((counts.start + 1) / (counts.start + 1).sum(), (counts.move + 1) / (counts.move + 1).sum(axis=1, keepdims=True), emission / emission.sum(axis=0))
@@ -192,24 +203,15 @@ def _rows(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
 
 
 def train(blocks: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> Model:
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _rows(batch):
-                sizes, held, words, tokens = _read(row)
-                some = ~held & (np.cumsum(sizes) <= SAMPLE_TOKENS)
-                symbols = symbols_of(frequent, words)[tokens[np.repeat(some, sizes)]]
-                yield pa.RecordBatch.from_arrays([pa.array([sizes[some]], pa.list_(pa.int64())), pa.array([symbols], pa.list_(pa.int64()))], ["sizes", "symbols"])
-
     def add_up(model: Model):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
                 for row in _rows(batch):
                     sizes, held, words, tokens = _read(row)
-                    own = counts_of(model, symbols_of(frequent, words)[tokens], sizes, ~held)
-                    total = own if total is None else Model(*(a + b for a, b in zip(total, own)))
+                    total = added(total, counts_of(model, symbols_of(frequent, words)[tokens], sizes, ~held))
             if total is not None:
-                values = np.concatenate([total.start[None], total.move, total.emission])
+                values = np.concatenate([np.eye(1, STATES) * total.fit, total.start[None], total.move, total.emission])
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), lists], ["line", "counts"])
 
@@ -220,18 +222,18 @@ def train(blocks: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> Model:
     move = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(move, 0.9)
     model = Model(np.full(STATES, 1 / STATES), move, emission / emission.sum(axis=0))
-    few = blocks.mapInArrow(sample, "sizes array<long>, symbols array<long>").limit(SAMPLE_BLOCKS).collect()
-    sizes = np.array([n for r in few for n in r.sizes], np.int64)
-    symbols = np.array([s for r in few for s in r.symbols], np.int64)
-    for _ in range(SAMPLE_ROUNDS if len(sizes) else 0):
-        model = estimated(counts_of(model, symbols, sizes, np.ones(len(sizes), bool)), shares)
-    for _ in range(ROUNDS):
+    before = -np.inf
+    while True:
         lines = blocks.mapInArrow(add_up(model), "line long, counts array<double>")
         lines = lines.groupBy("line").agg(*(F.sum(F.col("counts")[k]).alias(f"s{k}") for k in range(STATES))).orderBy("line").collect()
-        if lines:  # one for each state and frequent word
-            values = np.array([r[1:] for r in lines])
-            model = estimated(Model(values[0], values[1 : STATES + 1], values[STATES + 1 :]), shares)
-    return model
+        if not lines:
+            return model
+        values = np.array([r[1:] for r in lines])  # the likelihood, then one for each state and frequent word
+        fit = values[0, 0]
+        model = estimated(Counts(values[1], values[2 : STATES + 2], values[STATES + 2 :], fit), shares)
+        if fit - before <= SETTLED * abs(fit):
+            return model
+        before = fit
 
 
 def score(docs: DataFrame) -> DataFrame:

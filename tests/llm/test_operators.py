@@ -251,3 +251,12 @@ def test_embeddings(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
     assert got[55].component_id == got[40].component_id == 0
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_language_model_learns_from_all_documents_alike(spark):
+    """Made-up documents of two kinds: the model doesn't depend on which of them come first."""
+    own = np.random.default_rng(3)
+    text = lambda kind: " ".join(f"{kind}{'xy'[i % 2]}{own.integers(30)}" for i in range(400))
+    rows = [(i, text("ab"[i >= 200])) for i in range(400)]
+    there, back = ({r.doc_id: r.score for r in markov.score(spark.createDataFrame(x, "doc_id long, text string").coalesce(1)).collect()} for x in (rows, rows[::-1]))
+    assert there.keys() == back.keys() and np.allclose([there[i] for i in there], [back[i] for i in there], rtol=1e-4)
