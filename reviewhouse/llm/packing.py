@@ -33,6 +33,8 @@ from reviewhouse.llm import text as T
 
 END_ID = 1
 KEPT_PIECES = 800_000
+#: Bytes of text that are packed at a time; more of them leave more choice.
+BLOCK = 1 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -184,7 +186,7 @@ def pack(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits(), bears_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
-        for block in T.blocks(batches):
+        for block in T.blocks(batches, size=BLOCK):
             ids, at = word_tokenizer(definition).encode(block.column("text"))
             for doc_id, loss, a, b in zip(block.column("doc_id").to_pylist(), block.column("loss").to_pylist(), at, at[1:]):
                 packer.add(Example(doc_id, ids[a:b], 0, int(b - a), loss))

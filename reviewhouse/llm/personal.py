@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reviewhouse.llm import text as T
+from reviewhouse.llm.rows import in_small_batches
 from reviewhouse.llm.spans import Finder, Span, bounded_sample, find
 
 KINDS = ("email", "ip", "card", "phone")
@@ -252,7 +253,7 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def mask(docs: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """The documents, in their own columns, with personal data replaced by its kind."""
-    spans = finder(learn(docs, examples))
+    spans = finder(learn(in_small_batches(docs), examples))
 
     @F.arrow_udf(StringType())
     def without(texts: pa.Array) -> pa.Array:

@@ -270,12 +270,12 @@ def _remove(parts: int):
         p = own.phrases
         later = own.ids[p.doc] > own.ids[p.doc[own.distinct]][own.which]
         mask = np.where(later, np.uint64(2**64 - 1), mask)
-        change = np.zeros(len(own.data) + LENGTH, np.int32)
+        change = np.zeros(len(own.data) + LENGTH, np.int8)  # a byte lies in at most LENGTH runs
         for nth in range(PLACES):
             hit = p.first[(mask >> np.uint64(nth) & np.uint64(1)).astype(bool) & (p.first + nth <= p.last)] + nth
             change[hit] += 1
             change[hit + LENGTH] -= 1
-        gone = np.cumsum(change, dtype=np.int32)[: len(own.data)] > 0
+        gone = np.cumsum(change, dtype=np.int8)[: len(own.data)] > 0
         start, end = T.runs(gone, own.at)
         first = np.searchsorted(start, own.at)
         names = block.sort_by("nth").select(["doc_ids", "text_keys"]).to_pylist()

@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from reviewhouse.llm import bpe, licenses, markov, minhash, packing, personal, quality, repeats, secrets, vectors
+from reviewhouse.llm.rows import BATCH_SETTING, in_small_batches
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, row string, text_key string, n_words string"
@@ -260,3 +261,18 @@ def test_language_model_learns_from_all_documents_alike(spark):
     rows = [(i, text("ab"[i >= 200])) for i in range(400)]
     there, back = ({r.doc_id: r.score for r in markov.score(spark.createDataFrame(x, "doc_id long, text string").coalesce(1)).collect()} for x in (rows, rows[::-1]))
     assert there.keys() == back.keys() and np.allclose([there[i] for i in there], [back[i] for i in there], rtol=1e-4)
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    """A session's own limit stays; without one, a batch holds a small part of many long texts."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text").coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches)
+    before = spark.conf.getAll.get(BATCH_SETTING)
+    try:
+        spark.conf.unset(BATCH_SETTING)
+        assert max(r.n for r in in_small_batches(docs).mapInArrow(sizes, "n long").collect()) < 4_000_000
+        spark.conf.set(BATCH_SETTING, "1m")
+        in_small_batches(docs)
+        assert spark.conf.get(BATCH_SETTING) == "1m"
+    finally:
+        spark.conf.set(BATCH_SETTING, before) if before else spark.conf.unset(BATCH_SETTING)
